@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def fold(value: str) -> str:
@@ -35,12 +36,12 @@ def _per_distinct(values: pd.Series, fn) -> pd.Series:
     return out.where(values.notna(), None)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fold_udf(values: pd.Series) -> pd.Series:
     return _per_distinct(values, fold)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _normalize_udf(values: pd.Series) -> pd.Series:
     return _per_distinct(values, normalize_name)
 
