@@ -188,8 +188,9 @@ SELECT 'staging.teachers', count(*)::BIGINT FROM ({STAGE_TEACHERS_SQL}) t
 # integer arithmetic because DuckDB divides decimals as doubles.
 MART_DECIMAL_SQL = f"""
 WITH m AS ({RATIO_MART_SQL}),
-     q AS (SELECT *, (abs(students)::HUGEINT * CAST('20000000000000000000' AS HUGEINT) + teachers)
-                      // (2 * teachers::HUGEINT) AS q FROM m)
+     q AS (SELECT *, CASE WHEN teachers > 0 THEN
+                      (abs(students)::HUGEINT * CAST('20000000000000000000' AS HUGEINT) + teachers)
+                      // (2 * greatest(teachers, 1)::HUGEINT) END AS q FROM m)
 SELECT year, ies_code, ies_name, sede_city, students, teachers,
        CASE WHEN teachers > 0 AND students IS NOT NULL THEN
          CAST((CASE WHEN students < 0 THEN '-' ELSE '' END)
@@ -431,7 +432,11 @@ def export_mart_jdbc(spark: SparkSession, data_dir: str, url: str | None = None,
     Without a URL an embedded database in the job's folder is used; it lives
     in the driver process, so it serves local sessions only.
     """
-    url = url or f"jdbc:derby:{run_folder(spark, 'jdbc')}/db;create=true"
+    if url is None:
+        folder = run_folder(spark, "jdbc")
+        if folder.startswith("file:"):
+            folder = folder[len("file:"):]
+        url = f"jdbc:derby:{folder}/db;create=true"
     facts = build_facts(staged_students(spark, data_dir), staged_teachers(spark, data_dir))
     T.export_jdbc(facts, url, table)
     back = T.read_jdbc(spark, url, table)
