@@ -30,10 +30,9 @@ def normalize_name(value: str) -> str:
 
 
 def _per_distinct(values: pd.Series, fn) -> pd.Series:
-    present = values.dropna()
-    lookup = {v: fn(v) for v in present.unique()}
-    out = values.map(lookup)
-    return out.where(values.notna(), None)
+    lookup = {v: fn(v) for v in values.dropna().unique()}
+    out = [None if v is None or v != v else lookup[v] for v in values.astype(object)]
+    return pd.Series(out, index=values.index, dtype=object)
 
 
 @pandas_udf(StringType())
