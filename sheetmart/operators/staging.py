@@ -34,10 +34,13 @@ def stage_lines(
     years: Iterable[int] | None = DEFAULT_YEARS,
     needle: str | None = CITY_NEEDLE,
     ignore_accents: bool = True,
+    distinct: bool = True,
 ) -> DataFrame:
     """Kept distinct lines with the line id, year, code, name, city and count.
 
     ``years=None`` keeps every valid year; ``needle=None`` applies no city test.
+    ``distinct=False`` skips the copy removal for inputs whose line ids are
+    already unique (lines read straight from workbooks).
     The cheap JVM predicates run first; the folding UDF only sees lines that
     already passed them, and the line-key shuffle only moves kept rows.
     """
@@ -49,7 +52,7 @@ def stage_lines(
     if needle is not None:
         kept = kept.where(city_test("city", needle, ignore_accents))
     kept = kept.select(*LINE_ID, "year", "code", "name", "city", "count")
-    return distinct_lines(kept)
+    return distinct_lines(kept) if distinct else kept
 
 
 def students_view(staged: DataFrame) -> DataFrame:
