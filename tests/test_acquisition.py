@@ -151,3 +151,84 @@ def test_unknown_dataset_type_is_an_error(spark):
     df = spark.createDataFrame([("Docentes", 2022)], "type string, year int")
     with pytest.raises(Exception, match="Docentes"):
         df.select(dataset_label("type", "year")).collect()
+
+
+def _brute_staging(data_dir, expected):
+    """Kept workbook lines (portal, type, year, code, name, city, count) by plain Python."""
+    import re
+    from collections import Counter
+
+    from sheetmart.functions.text import fold, normalize_name
+    from sheetmart.functions.workbook import read_first_sheet
+
+    names = {
+        "year": ["ano"], "ies_code": ["codigo_de_la_institucion"],
+        "ies_name": ["institucion_de_educacion_superior_(ies)", "ies"],
+    }
+    city = {"matriculados": ["municipio_de_oferta_del_programa"], "docentes": ["municipio_de_domicilio_de_la_ies"]}
+    count = {"matriculados": ["matriculados"], "docentes": ["no._de_docentes", "no__docentes", "docentes"]}
+    best = {}
+    for f in _rows(data_dir, "file_fetches"):
+        u = f["url"]
+        if u not in best or (f["fetched_at"], f["fetch_id"]) > (best[u]["fetched_at"], best[u]["fetch_id"]):
+            best[u] = f
+    integer = re.compile(r"^\s*([+-]?[0-9]+)\s*$")
+    kept, skipped = Counter(), set()
+    for (portal, t, y), (url, status, _, _) in expected.items():
+        if status != "validated":
+            continue
+        headers, data = read_first_sheet(best[url]["body"])
+        norm = [normalize_name(h) for h in headers]
+        dup = {n for n in norm if norm.count(n) > 1}
+        wanted = dict(names, sede_city=city[t], count=count[t])
+        pos = {}
+        for col, accepted in wanted.items():
+            found = [norm.index(n) for n in accepted if n in norm]
+            if found:
+                pos[col] = found[0]
+        if dup or len(pos) < 5:
+            skipped.add((portal, t, y))
+            continue
+        for _, cells in data:
+            yt, ct, c = cells[pos["year"]], cells[pos["count"]], cells[pos["sede_city"]]
+            ym = integer.match(yt or "")
+            if not ym or int(ym.group(1)) not in YEARS:
+                continue
+            cm = integer.match(ct or "")
+            if ct is not None and ct.strip() != "" and not cm:
+                continue
+            if c is None or "bogota" not in fold(c):
+                continue
+            kept[(portal, t, int(ym.group(1)), cells[pos["ies_code"]], cells[pos["ies_name"]], c,
+                  int(cm.group(1)) if cm else None)] += 1
+    return kept, skipped
+
+
+def test_stage_workbooks_and_lenient_mart(spark, mid_dir, expected, tmp_path):
+    from collections import Counter
+
+    kept, skipped = _brute_staging(mid_dir, expected)
+    got = Counter(tuple(r) for r in Q.stage_workbooks(spark, mid_dir, out=str(tmp_path / "s")).collect())
+    assert got == kept
+    problems = {(r.portal_id, r.type, r.year) for r in Q.check_required_columns(spark, mid_dir).collect()}
+    assert problems == skipped
+    students, teachers = Counter(), Counter()
+    s_sum, t_sum = {}, {}
+    for (portal, t, y, code, name, city, n), times in kept.items():
+        if t == "matriculados":
+            key = (y, code, name, city)
+            s_sum[key] = (s_sum.get(key) or 0) + (n or 0) * times if n is not None or key in s_sum else s_sum.get(key)
+            students[key] += times
+        else:
+            key = (y, code)
+            t_sum[key] = (t_sum.get(key) or 0) + (n or 0) * times if n is not None or key in t_sum else t_sum.get(key)
+            teachers[key] += times
+    mart = {}
+    for key in students:
+        if key[:2] in teachers:
+            s, t = s_sum.get(key), t_sum.get(key[:2])
+            mart[key] = (s, t, s / t if s is not None and t is not None and t > 0 else None)
+    rows = Q.run_lenient(spark, mid_dir, raw_zone=str(tmp_path / "raw"), manifest_root=str(tmp_path / "m")).collect()
+    assert {tuple(r[:4]): (r[4], r[5], r[6]) for r in rows} == mart
+    again = Q.rerun_from_manifest(spark, mid_dir, raw_zone=str(tmp_path / "raw"), manifest_root=str(tmp_path / "m"))
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, rows), key=str)
