@@ -411,3 +411,15 @@ def rerun_from_manifest(spark: SparkSession, data_dir: str, raw_zone: str | None
     for _ in range(2):
         facts = build_from_zone(spark, MF.read_manifest(spark, manifest_root), raw_zone)
     return facts
+
+
+# ---------------------------------------------------------------------------
+# Streaming.
+
+
+def fetch_status_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Latest outcome per URL, computed by the streaming job over file_fetches."""
+    from sheetmart.streaming.fetch_status import track_fetch_status
+
+    out = out or run_folder(spark, "fetch-status")
+    return track_fetch_status(spark, data_dir, "file_fetches.parquet", out, f"{out}/checkpoint")

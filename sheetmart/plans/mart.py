@@ -441,3 +441,11 @@ def export_mart_jdbc(spark: SparkSession, data_dir: str, url: str | None = None,
     T.export_jdbc(facts, url, table)
     back = T.read_jdbc(spark, url, table)
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields])
+
+
+def stage_students_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Student staging computed by the streaming job over enrollment_raw."""
+    from sheetmart.streaming.enrollment import stage_enrollment_stream
+
+    out = out or run_folder(spark, "students-stream")
+    return stage_enrollment_stream(spark, data_dir, "enrollment_raw.parquet", out, f"{out}/checkpoint")
