@@ -374,6 +374,28 @@ def build_from_zone(spark: SparkSession, records: DataFrame, raw_zone: str,
     return mart.facts_from_staging(spark)
 
 
+def run_pipeline(spark: SparkSession, data_dir: str, years: Iterable[int] = DEFAULT_YEARS,
+                 dry_run: bool = False, strict: bool = True, raw_zone: str | None = None,
+                 manifest_root: str | None = None) -> DataFrame:
+    """The whole job from portal pages to the mart.
+
+    ``dry_run`` stops after the manifest and returns it, whatever the
+    statuses.  ``strict`` fails, after writing the manifest and before any
+    table write, when a request did not validate, a workbook cannot be
+    staged, a line has an unreadable year or count, or a side is empty.
+    Otherwise whatever fails is skipped and the mart is built from the rest.
+    """
+    raw_zone, manifest_root = zone_paths(spark, raw_zone, manifest_root)
+    records = acquire(spark, data_dir, raw_zone, manifest_root, years)
+    if dry_run:
+        return MF.read_manifest(spark, manifest_root)
+    if strict:
+        names = [f"{r.portal_id}/{r.request} ({r.status})" for r in A.failed_requests(records).collect()]
+        if names:
+            raise StrictRunError("requests that did not validate: " + ", ".join(names))
+    return build_from_zone(spark, records, raw_zone, years, strict=strict)
+
+
 def run_validate_only(spark: SparkSession, data_dir: str, raw_zone: str | None = None,
                       manifest_root: str | None = None) -> DataFrame:
     """Discover, choose, fetch and validate every request; write the manifest and stop."""
@@ -384,23 +406,20 @@ def run_validate_only(spark: SparkSession, data_dir: str, raw_zone: str | None =
 
 def run_strict(spark: SparkSession, data_dir: str, raw_zone: str | None = None,
                manifest_root: str | None = None) -> DataFrame:
-    """Strict run: fails naming every request that did not validate, after writing the manifest."""
+    """Strict run: fails naming every request that did not validate, after writing the manifest.
+
+    When nothing fails it returns the (empty) list of failed requests after
+    building the mart.
+    """
     raw_zone, manifest_root = zone_paths(spark, raw_zone, manifest_root)
-    records = acquire(spark, data_dir, raw_zone, manifest_root)
-    failed = A.failed_requests(records)
-    names = [f"{r.portal_id}/{r.request} ({r.status})" for r in failed.collect()]
-    if names:
-        raise StrictRunError("requests that did not validate: " + ", ".join(names))
-    build_from_zone(spark, records, raw_zone, strict=True)
-    return failed
+    run_pipeline(spark, data_dir, strict=True, raw_zone=raw_zone, manifest_root=manifest_root)
+    return A.failed_requests(MF.read_manifest(spark, manifest_root))
 
 
 def run_lenient(spark: SparkSession, data_dir: str, raw_zone: str | None = None,
                 manifest_root: str | None = None) -> DataFrame:
     """Lenient run from portal pages to the mart, skipping whatever fails."""
-    raw_zone, manifest_root = zone_paths(spark, raw_zone, manifest_root)
-    records = acquire(spark, data_dir, raw_zone, manifest_root)
-    return build_from_zone(spark, records, raw_zone)
+    return run_pipeline(spark, data_dir, strict=False, raw_zone=raw_zone, manifest_root=manifest_root)
 
 
 def rerun_from_manifest(spark: SparkSession, data_dir: str, raw_zone: str | None = None,
