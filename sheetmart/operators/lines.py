@@ -26,8 +26,15 @@ DEFAULT_YEARS = (2022, 2023, 2024)
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (source_table, source_path, row_num)."""
-    return lines.dropDuplicates(LINE_ID)
+    """One row per (source_table, source_path, row_num).
+
+    Rows equal in the line key are copies, and every column here is computed
+    from the row alone, so copies stay equal after any projection: a plain
+    ``distinct`` over the projected columns removes them.  It plans as a hash
+    aggregation with a partial stage (no sort), and filters on the kept
+    columns can move below it.
+    """
+    return lines.distinct()
 
 
 def with_year(lines: DataFrame) -> DataFrame:

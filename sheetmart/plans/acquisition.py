@@ -173,7 +173,8 @@ def manifest_records(spark: SparkSession, data_dir: str, years: Iterable[int] =
                      retry: bool = True) -> DataFrame:
     """Manifest records (with fetch_id), materialized once under the shared folder."""
     chosen = materialize(chosen_urls(spark, data_dir, years), run_folder(spark, "chosen"))
-    records = A.manifest_records(chosen, _outcomes(spark, data_dir, chosen), retry=retry)
+    outcomes = materialize(_outcomes(spark, data_dir, chosen), run_folder(spark, "outcomes"))
+    records = A.manifest_records(chosen, outcomes, retry=retry)
     return materialize(records, run_folder(spark, "records"))
 
 
