@@ -30,9 +30,10 @@ def normalize_name(value: str) -> str:
 
 
 def _per_distinct(values: pd.Series, fn) -> pd.Series:
-    lookup = {v: fn(v) for v in values.dropna().unique()}
-    out = [None if v is None or v != v else lookup[v] for v in values.astype(object)]
-    return pd.Series(out, index=values.index, dtype=object)
+    obj = values.astype(object)
+    present = obj.notna()
+    lookup = {v: fn(v) for v in pd.unique(obj[present])}
+    return obj.map(lookup).where(present, None).astype(object)
 
 
 @pandas_udf(StringType())
