@@ -232,3 +232,14 @@ def test_stage_workbooks_and_lenient_mart(spark, mid_dir, expected, tmp_path):
     assert {tuple(r[:4]): (r[4], r[5], r[6]) for r in rows} == mart
     again = Q.rerun_from_manifest(spark, mid_dir, raw_zone=str(tmp_path / "raw"), manifest_root=str(tmp_path / "m"))
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, rows), key=str)
+
+
+def test_manifest_and_staging_on_odd_rows(spark, odd_dir, tmp_path):
+    from collections import Counter
+
+    exp = brute_force(odd_dir)
+    got = {(r.portal_id, r.type, r.year): (r.url, r.status, r.path, r.size)
+           for r in Q.fallback_second_pass(spark, odd_dir).collect()}
+    assert got == exp
+    kept, _ = _brute_staging(odd_dir, exp)
+    assert Counter(tuple(r) for r in Q.stage_workbooks(spark, odd_dir, out=str(tmp_path / "s")).collect()) == kept
