@@ -139,17 +139,25 @@ def request_grid(portals: DataFrame, years: Iterable[int]) -> DataFrame:
     )
 
 
-def match_links(requests: DataFrame, links: DataFrame) -> DataFrame:
+def match_links(requests: DataFrame, links: DataFrame, years: Iterable[int]) -> DataFrame:
     """portal_id, type, year, url, pos: the link with the smallest pos whose
-    lower-cased text contains the lower-cased label; nulls when none does."""
-    cand = (
-        requests.select(*REQUEST_KEY, F.lower("label").alias("needle"))
-        .join(links.select("portal_id", F.lower("text").alias("ltext"), "pos", "url"), "portal_id")
-        .where(F.col("ltext").contains(F.col("needle")))
-        .groupBy(*REQUEST_KEY)
-        .agg(F.min(F.struct("pos", "url")).alias("m"))
-    )
-    return requests.select(*REQUEST_KEY).join(cand, REQUEST_KEY, "left").select(
+    lower-cased text contains the lower-cased label; nulls when none does.
+
+    Labels depend only on the dataset type and year, so every link tests the
+    few labels of the run in one literal array (no join on portal), the hits
+    are exploded and reduced per request with partial aggregation.  A portal
+    with a huge page spreads over as many tasks as its links.
+    """
+    wanted = sorted(set(int(y) for y in years))
+    ltext = F.lower("text")
+    tests = [
+        F.when(ltext.contains(F.lower(dataset_label(F.lit(t), F.lit(y)))),
+               F.struct(F.lit(t).alias("type"), F.lit(y).alias("year")))
+        for t in DATASET_TYPES for y in wanted
+    ]
+    hits = links.select("portal_id", "pos", "url", F.explode(F.filter(F.array(*tests), lambda x: x.isNotNull())).alias("r"))
+    best = hits.groupBy("portal_id", "r.type", "r.year").agg(F.min(F.struct("pos", "url")).alias("m"))
+    return requests.select(*REQUEST_KEY).join(best, REQUEST_KEY, "left").select(
         *REQUEST_KEY, F.col("m.url").alias("url"), F.col("m.pos").alias("pos")
     )
 

@@ -142,7 +142,7 @@ def dataset_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_links(spark: SparkSession, data_dir: str, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
     """portal_id, type, year, url, pos of the link chosen for each request."""
-    return K.match_links(request_grid(spark, data_dir, years), dedupe_links(spark, data_dir))
+    return K.match_links(request_grid(spark, data_dir, years), dedupe_links(spark, data_dir), years)
 
 
 def apply_fallback(spark: SparkSession, data_dir: str, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
