@@ -145,15 +145,17 @@ def column_mapping(names: DataFrame, workbooks: DataFrame) -> DataFrame:
     return with_pos.select("fetch_id", "type", *[f"p_{c}" for c in STAGING_COLUMNS], problems.alias("problems"))
 
 
-def workbook_lines(rows: DataFrame, mapping: DataFrame, books: DataFrame) -> DataFrame:
+def workbook_lines(rows: DataFrame, mapping: DataFrame, books: DataFrame, books_rows: int | None = None) -> DataFrame:
     """Uniform lines of every workbook without problems.
 
-    ``books`` gives fetch_id, portal_id, type, year and path.  Columns:
+    ``books`` gives fetch_id, portal_id, type, year and path; ``books_rows``,
+    when known, bounds the broadcast mapping without another count.  Columns:
     source_table (the type), source_path, row_num, year_text, code, name,
     city, count_text, plus portal_id.
     """
     good = mapping.where(F.size("problems") == 0).join(books.drop("type"), "fetch_id")
-    data = rows.where(F.col("row_num") > HEADER_ROW).join(broadcast_if_small(good), "fetch_id", "inner")
+    data = rows.where(F.col("row_num") > HEADER_ROW).join(
+        broadcast_if_small(good, known_rows=books_rows), "fetch_id", "inner")
 
     def cell(c: str) -> Column:
         return F.try_element_at("cells", F.col(f"p_{c}") + 1)

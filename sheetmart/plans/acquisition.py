@@ -269,12 +269,14 @@ def skipped_workbooks(mapping: DataFrame, books: DataFrame) -> DataFrame:
     return books.join(bad, "fetch_id").select(*K.REQUEST_KEY, "fetch_id", "problem")
 
 
-def staged_workbook_lines(rows, mapping, books, years=DEFAULT_YEARS, needle=CITY_NEEDLE) -> tuple[DataFrame, DataFrame]:
+def staged_workbook_lines(rows, mapping, books, years=DEFAULT_YEARS, needle=CITY_NEEDLE,
+                          books_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(kept, left_out): kept staged lines with portal_id and type, and the quarantine."""
-    lines = W.workbook_lines(rows, mapping, books).drop("portal_id")
+    books_rows = books.count() if books_rows is None else books_rows
+    lines = W.workbook_lines(rows, mapping, books, books_rows).drop("portal_id")
     kept = stage_lines(lines, years, needle, distinct=False)
     portal = books.select(F.col("path").alias("source_path"), "portal_id")
-    kept = kept.join(broadcast_if_small(portal), "source_path")
+    kept = kept.join(broadcast_if_small(portal, known_rows=books_rows), "source_path")
     return kept, quarantine(lines)
 
 
@@ -353,14 +355,15 @@ def build_from_zone(spark: SparkSession, records: DataFrame, raw_zone: str,
             F.xxhash64("path").alias("fetch_id"), "portal_id", "type", "year", "path"),
         f"{out}/books",
     )
-    if books.select("fetch_id").distinct().count() != books.count():
+    sizes = books.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("fetch_id").alias("ids")).first()
+    if sizes.ids != sizes.n:
         raise RuntimeError("two raw-zone paths share a 64-bit hash; rename the raw zone files")
     stored = RZ.read_stored(spark, raw_zone)
-    bodies = stored.join(broadcast_if_small(books.select("path", "fetch_id")), "path", "inner").select(
-        "fetch_id", "body")
+    bodies = stored.join(broadcast_if_small(books.select("path", "fetch_id"), known_rows=sizes.n), "path",
+                         "inner").select("fetch_id", "body")
     rows, _, mapping = parsed_workbooks(spark, bodies, books)
     skipped = materialize(skipped_workbooks(mapping, books), f"{out}/skipped")
-    kept, left_out = staged_workbook_lines(rows, mapping, books, years)
+    kept, left_out = staged_workbook_lines(rows, mapping, books, years, books_rows=sizes.n)
     kept = materialize(kept, f"{out}/kept")
     left_out = materialize(left_out, f"{out}/quarantine")
     students = students_view(kept.where(F.col("source_table") == "matriculados"))

@@ -45,9 +45,12 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only when a count proves it small.
+def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000, known_rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when its row count is proven small.
 
+    ``known_rows`` is an upper bound the caller already holds (for example
+    the count of the table ``df`` was derived from); without it a count runs.
     Beyond the bound the plain DataFrame is returned and the join shuffles.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    rows = df.count() if known_rows is None else known_rows
+    return F.broadcast(df) if rows <= max_rows else df
