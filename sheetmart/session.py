@@ -39,9 +39,10 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and read it back, cutting lineage.
 
     Used where a plan has side effects (files written by tasks) or feeds
-    several later steps, so that no later action repeats the work.
+    several later steps, so that no later action repeats the work.  ``path``
+    must not exist yet: nothing already there is ever replaced.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

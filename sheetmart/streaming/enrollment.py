@@ -11,12 +11,11 @@ and of the quarantine.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sheetmart.operators.lines import CITY_NEEDLE, DEFAULT_YEARS, quarantine
 from sheetmart.operators.staging import stage_lines, students_view
 from sheetmart.sources.raw import ENROLLMENT, LINE_KEY, uniform_lines
-from sheetmart.streaming.common import batch_folder, file_stream, run_available
+from sheetmart.streaming.common import committed_batches, file_stream, read_batches, run_available, write_batch
 
 
 def stage_enrollment_stream(spark: SparkSession, source: str, pattern: str, out: str, checkpoint: str,
@@ -29,18 +28,24 @@ def stage_enrollment_stream(spark: SparkSession, source: str, pattern: str, out:
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         uniform = uniform_lines(batch, ENROLLMENT)
-        stage_lines(uniform, years, needle, distinct=False).write.mode("overwrite").parquet(
-            batch_folder(staged_root, batch_id))
-        quarantine(uniform).write.mode("overwrite").parquet(batch_folder(quarantine_root, batch_id))
+        write_batch(stage_lines(uniform, years, needle, distinct=False), staged_root, batch_id)
+        write_batch(quarantine(uniform), quarantine_root, batch_id)
 
     run_available(lines.writeStream.foreachBatch(sink), checkpoint)
     return staged_so_far(spark, staged_root)
 
 
+STAGED_DDL = ("source_table string, source_path string, row_num int, year int, code string, "
+              "name string, city string, count bigint")
+QUARANTINE_DDL = "source_table string, source_path string, row_num int, reason string, value string"
+
+
 def staged_so_far(spark: SparkSession, staged_root: str) -> DataFrame:
-    """Student staging columns over every batch folder written so far."""
-    return students_view(spark.read.parquet(staged_root).drop("batch_id"))
+    """Student staging columns over every committed batch so far."""
+    return students_view(read_batches(spark, list(committed_batches(staged_root).values()), STAGED_DDL))
 
 
 def quarantined_so_far(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out.rstrip('/')}/quarantine").drop("batch_id")
+    """Left-out lines over every committed batch so far."""
+    root = f"{out.rstrip('/')}/quarantine"
+    return read_batches(spark, list(committed_batches(root).values()), QUARANTINE_DDL)

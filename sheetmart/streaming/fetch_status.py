@@ -6,7 +6,7 @@ the state.  A streaming aggregation keeps, per URL, the maximum of
 (fetched_at, fetch_id, outcome): a late older response can never replace a
 newer one, and the state store (checkpointed) carries it across restarts.
 Every micro-batch writes the complete current table to its own batch folder;
-the newest batch folder is the result.
+the newest committed batch is the result.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 )
 
 from sheetmart.operators.acquire import outcome_status, workbook_check
-from sheetmart.streaming.common import batch_folder, file_stream, run_available
+from sheetmart.streaming.common import committed_batches, file_stream, read_batches, run_available, write_batch
 
 FETCH_SCHEMA = StructType([
     StructField("fetch_id", LongType()),
@@ -57,7 +57,7 @@ def track_fetch_status(spark: SparkSession, source: str, pattern: str, out: str,
     results = f"{out.rstrip('/')}/results"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(results, batch_id))
+        write_batch(batch, results, batch_id)
 
     run_available(stream.writeStream.outputMode("complete").foreachBatch(sink), checkpoint)
     return current_table(spark, results)
@@ -65,14 +65,6 @@ def track_fetch_status(spark: SparkSession, source: str, pattern: str, out: str,
 
 def current_table(spark: SparkSession, results: str) -> DataFrame:
     """The newest complete table written by the sink."""
-    from pyarrow import fs as pafs
-
-    from sheetmart.sources.rawzone import _filesystem
-
-    filesystem, base = _filesystem(results)
-    infos = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-    ids = [int(i.base_name.split("=", 1)[1]) for i in infos
-           if i.type == pafs.FileType.Directory and i.base_name.startswith("batch_id=")]
-    if not ids:
-        return spark.createDataFrame([], "url string, fetch_id bigint, fetched_at timestamp, outcome string")
-    return spark.read.parquet(batch_folder(results, max(ids)))
+    batches = committed_batches(results)
+    paths = [batches[max(batches)]] if batches else []
+    return read_batches(spark, paths, "url string, fetch_id bigint, fetched_at timestamp, outcome string")
