@@ -38,7 +38,7 @@ from sheetmart.sources import rawzone as RZ
 MANIFEST_COLUMNS = MF.MANIFEST_COLUMNS
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the steps that need no HTML or workbook parsing.
+# SQL statements of the results (DuckDB dialect) for the steps that need no HTML or workbook parsing.
 
 FETCH_PAGES_SQL = """
 SELECT portal_id, page_id, url, CASE WHEN http_status = 200 THEN html END AS html

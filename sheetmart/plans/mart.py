@@ -65,7 +65,7 @@ FACT_SCHEMA = StructType(
 )
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, views named after the input tables).
+# SQL statements of the results (DuckDB dialect, views named after the input tables).
 
 STAGE_STUDENTS_SQL = f"""
 SELECT year, code AS ies_code, name AS ies_name, city AS sede_city, count AS count_students
@@ -110,7 +110,7 @@ MART_ALL_CITIES_SQL = _mart_sql(
     pairwise=False,
 )
 
-MART_REFERENCE_LITERAL_SQL = _mart_sql(
+MART_LITERAL_SQL = _mart_sql(
     STAGE_STUDENTS_SQL.replace("strip_accents(lower(city))", "lower(city)"),
     STAGE_TEACHERS_SQL.replace("strip_accents(lower(city))", "lower(city)"),
     pairwise=True,
@@ -337,7 +337,7 @@ def mart_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.ratio_mart(staged_students(spark, data_dir), staged_teachers(spark, data_dir), decimal=True)
 
 
-def mart_reference_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Literal city test and line-level join sums, as the original query computes them."""
     return build_facts(
         staged_students(spark, data_dir, ignore_accents=False),

@@ -21,7 +21,7 @@ CASES = [
     (Q.ratio_mart_pairwise, Q.RATIO_MART_PAIRWISE_SQL),
     (Q.mart_all_cities, Q.MART_ALL_CITIES_SQL),
     (Q.mart_decimal, Q.MART_DECIMAL_SQL),
-    (Q.mart_reference_literal, Q.MART_REFERENCE_LITERAL_SQL),
+    (Q.mart_literal, Q.MART_LITERAL_SQL),
     (Q.order_mart, Q.ORDER_MART_SQL),
     (Q.fanout_keys, Q.FANOUT_KEYS_SQL),
     (Q.unmatched_keys, Q.UNMATCHED_KEYS_SQL),
