@@ -243,3 +243,35 @@ def test_manifest_and_staging_on_odd_rows(spark, odd_dir, tmp_path):
     assert got == exp
     kept, _ = _brute_staging(odd_dir, exp)
     assert Counter(tuple(r) for r in Q.stage_workbooks(spark, odd_dir, out=str(tmp_path / "s")).collect()) == kept
+
+
+def test_sheet_cells_headers_and_union(spark, small_dir):
+    from collections import Counter
+
+    from sheetmart.functions.text import normalize_name
+    from sheetmart.functions.workbook import read_first_sheet
+
+    cells, names = Counter(), {}
+    for f in _rows(small_dir, "file_fetches"):
+        if f["body"] is None or not is_workbook(f["body"]):
+            continue
+        headers, data = read_first_sheet(f["body"])
+        for row_num, row in data:
+            for pos, (h, v) in enumerate(zip(headers, row)):
+                cells[(f["fetch_id"], row_num, pos, h, v)] += 1
+        for pos, h in enumerate(headers):
+            names[(f["fetch_id"], pos)] = (h, normalize_name(h))
+    got = Counter(tuple(r) for r in Q.read_xlsx(spark, small_dir).collect())
+    assert got == cells
+    got_names = {(r.fetch_id, r.col_pos): (r.header, r.name) for r in Q.normalize_columns(spark, small_dir).collect()}
+    assert got_names == names
+    shared = Counter((fid, n) for (fid, _), (_, n) in names.items())
+    assert {(r.fetch_id, r.name): r.headers for r in Q.header_collisions(spark, small_dir).collect()} == {
+        k: v for k, v in shared.items() if v > 1}
+    union = Q.union_datasets(spark, small_dir, "matriculados")
+    fixed = ["portal_id", "type", "year", "fetch_id", "row_num"]
+    assert union.columns[:5] == fixed and union.columns[5:] == sorted(union.columns[5:])
+    assert {r.type for r in union.select("type").distinct().collect()} <= {"matriculados"}
+    per_book = Counter(r.fetch_id for r in union.select("fetch_id").collect())
+    for fid, n in per_book.items():
+        assert n == len({(k[0], k[1]) for k in cells if k[0] == fid})
