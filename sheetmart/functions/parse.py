@@ -15,10 +15,14 @@ INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 
 
 def int_text(col: Column | str, type_name: str = "int") -> Column:
-    """The integer value of the text, or null when it is not a valid integer."""
+    """The integer value of the text, or null when it is not a valid integer.
+
+    The pattern guards the form; the cast then trims the same white space
+    (it strips every character up to U+0020) and gives null on overflow.  A
+    match test is cheaper than extracting the digits as a new string.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    digits = F.regexp_extract(c, INTEGER_TEXT, 1)
-    return F.when(digits != "", digits.try_cast(type_name))
+    return F.when(c.rlike(INTEGER_TEXT), c.try_cast(type_name))
 
 
 def blank_text(col: Column | str) -> Column:
