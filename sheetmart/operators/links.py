@@ -31,6 +31,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from sheetmart.functions.html import anchors
+from sheetmart.session import broadcast_if_small
 
 DATASET_TYPES = ("docentes", "matriculados")
 REQUEST_KEY = ["portal_id", "type", "year"]
@@ -42,17 +43,17 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 
     Latest is by fetched_at, ties to the larger page_id.  html is kept only
     when that fetch's status is 200; an earlier success does not count.  The
-    max over a struct is computed partially on each partition first, so at
-    most one page per portal and partition is shuffled.
+    winner is picked on narrow columns with partial aggregation; the page
+    bodies are then read once through a join on page_id whose small side
+    (one row per portal) is broadcast behind a size check, so no HTML is
+    sorted or shuffled.
     """
-    latest = pages.groupBy("portal_id").agg(
-        F.max(F.struct("fetched_at", "page_id", "url", "http_status", "html")).alias("p")
+    winners = pages.groupBy("portal_id").agg(F.max(F.struct("fetched_at", "page_id")).alias("m")).select(
+        "portal_id", F.col("m.page_id").alias("page_id")
     )
-    return latest.select(
-        "portal_id",
-        F.col("p.page_id").alias("page_id"),
-        F.col("p.url").alias("url"),
-        F.when(F.col("p.http_status") == 200, F.col("p.html")).alias("html"),
+    wide = pages.select("page_id", "url", "http_status", "html")
+    return wide.join(broadcast_if_small(winners), "page_id").select(
+        "portal_id", "page_id", "url", F.when(F.col("http_status") == 200, F.col("html")).alias("html")
     )
 
 
