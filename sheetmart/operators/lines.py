@@ -112,6 +112,18 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return distinct_lines(out)
 
 
+def quarantine_summary(left_out: DataFrame) -> DataFrame:
+    """Per (source_table, source_path, reason): lines, distinct_values, example.
+
+    Partial aggregation runs before the shuffle; the distinct count is exact.
+    """
+    return left_out.groupBy("source_table", "source_path", "reason").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("value").alias("distinct_values"),
+        F.min("value").alias("example"),
+    )
+
+
 def city_match_audit(lines: DataFrame, needle: str = CITY_NEEDLE) -> DataFrame:
     """Per distinct city text: distinct lines carrying it and both filter verdicts.
 

@@ -295,6 +295,7 @@ def stage_workbooks(spark: SparkSession, data_dir: str, out: str | None = None)
     out = out or run_folder(spark, "stage-workbooks")
     books, bodies = _books_and_bodies_from_fetches(spark, data_dir, manifest_records(spark, data_dir))
     rows, _, mapping = parsed_workbooks(spark, bodies, books)
+    mapping = materialize(mapping, run_folder(spark, "mapping"))
     skipped_workbooks(mapping, books).write.mode("append").parquet(f"{out}/skipped")
     kept, left_out = staged_workbook_lines(rows, mapping, books)
     left_out.write.mode("append").parquet(f"{out}/quarantine")
@@ -362,6 +363,7 @@ def build_from_zone(spark: SparkSession, records: DataFrame, raw_zone: str,
     bodies = stored.join(broadcast_if_small(books.select("path", "fetch_id"), known_rows=sizes.n), "path",
                          "inner").select("fetch_id", "body")
     rows, _, mapping = parsed_workbooks(spark, bodies, books)
+    mapping = materialize(mapping, f"{out}/mapping")
     skipped = materialize(skipped_workbooks(mapping, books), f"{out}/skipped")
     kept, left_out = staged_workbook_lines(rows, mapping, books, years, books_rows=sizes.n)
     kept = materialize(kept, f"{out}/kept")

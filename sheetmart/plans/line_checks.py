@@ -81,6 +81,12 @@ FROM ({PARSED_LINES_SQL}) p
 WHERE year IS NULL OR count_state = 'malformed'
 """
 
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT source_table, source_path, reason, count(*)::BIGINT AS lines,
+       count(DISTINCT value)::BIGINT AS distinct_values, min(value) AS example
+FROM ({QUARANTINE_ROWS_SQL}) q GROUP BY ALL
+"""
+
 CITY_MATCH_AUDIT_SQL = f"""
 SELECT city, count(*)::BIGINT AS lines,
        contains(strip_accents(lower(city)), 'bogota') AS accent_insensitive,
@@ -124,6 +130,15 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.quarantine(all_lines(spark, data_dir))
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Left-out lines per file and reason: how many, how many distinct offending
+    texts, and the smallest one as an example (null when every text is null).
+
+    The report a data steward reads after a lenient run to find the files to fix.
+    """
+    return L.quarantine_summary(L.quarantine(all_lines(spark, data_dir)))
+
+
 def city_match_audit(spark: SparkSession, data_dir: str, needle: str = L.CITY_NEEDLE) -> DataFrame:
     """Per distinct city spelling: lines carrying it and both city filter verdicts."""
     return L.city_match_audit(all_lines(spark, data_dir), needle)

@@ -18,6 +18,7 @@ CASES = [
     (Q.filter_city, Q.FILTER_CITY_SQL),
     (Q.filter_city_literal, Q.FILTER_CITY_LITERAL_SQL),
     (Q.quarantine_rows, Q.QUARANTINE_ROWS_SQL),
+    (Q.quarantine_summary, Q.QUARANTINE_SUMMARY_SQL),
     (Q.city_match_audit, Q.CITY_MATCH_AUDIT_SQL),
 ]
 
