@@ -22,6 +22,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from sheetmart.functions.ratio import guarded_ratio as guarded_ratio_column
 from sheetmart.operators import measures as M
 from sheetmart.operators.lines import CITY_NEEDLE, DEFAULT_YEARS, quarantine
 from sheetmart.operators.ordering import with_row_positions
@@ -200,6 +201,23 @@ SELECT year, ies_code, ies_name, sede_city, students, teachers,
 FROM q
 """
 
+# Portal of a stored line: the folder just above the workbook file.
+PORTAL_OF_PATH = r"/([0-9]+)/[^/]+$"
+
+MART_BY_PORTAL_SQL = f"""
+WITH p AS (SELECT *, TRY_CAST(regexp_extract(source_path, '{PORTAL_OF_PATH}', 1) AS BIGINT) AS portal_id
+           FROM ({PARSED_LINES_SQL}) x
+           WHERE year IN (2022, 2023, 2024) AND count_state <> 'malformed'
+             AND contains(strip_accents(lower(city)), 'bogota')),
+     s AS (SELECT portal_id, year, code AS ies_code, name AS ies_name, city AS sede_city,
+                  sum(count)::BIGINT AS students FROM p WHERE source_table = 'enrollment_raw' GROUP BY ALL),
+     t AS (SELECT portal_id, year, code AS ies_code, sum(count)::BIGINT AS teachers
+           FROM p WHERE source_table = 'teacher_raw' GROUP BY ALL)
+SELECT s.portal_id, s.year, s.ies_code, s.ies_name, s.sede_city, students, teachers,
+       CASE WHEN teachers > 0 AND students IS NOT NULL THEN students::DOUBLE / teachers::DOUBLE END AS student_teacher_ratio
+FROM s JOIN t ON s.portal_id = t.portal_id AND s.year = t.year AND s.ies_code = t.ies_code
+"""
+
 ORDER_MART_SQL = f"""
 SELECT row_number() OVER (ORDER BY ies_code ASC NULLS LAST, year ASC NULLS LAST,
                           ies_name ASC NULLS LAST, sede_city ASC NULLS LAST)::BIGINT AS row_pos, *
@@ -449,3 +467,24 @@ def stage_students_stream(spark: SparkSession, data_dir: str, out: str | None =
 
     out = out or run_folder(spark, "students-stream")
     return stage_enrollment_stream(spark, data_dir, "enrollment_raw.parquet", out, f"{out}/checkpoint")
+
+
+def mart_by_portal(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS) -> DataFrame:
+    """The ratio mart with the portal as one more key.
+
+    The portal is read from the stored line's path (the folder above the
+    workbook file).  Each side is summed per portal and group before the join,
+    so the institution present in every portal is split into one row per
+    portal and shows what each portal contributes to its totals.
+    """
+    portal = F.regexp_extract("source_path", PORTAL_OF_PATH, 1).try_cast("bigint")
+    s = stage_lines(enrollment_lines(spark, data_dir), years).withColumn("portal_id", portal)
+    t = stage_lines(teacher_lines(spark, data_dir), years).withColumn("portal_id", portal)
+    students = s.groupBy("portal_id", "year", F.col("code").alias("ies_code"), F.col("name").alias("ies_name"),
+                         F.col("city").alias("sede_city")).agg(F.sum("count").alias("students"))
+    teachers = t.groupBy("portal_id", "year", F.col("code").alias("ies_code")).agg(F.sum("count").alias("teachers"))
+    j = students.join(teachers, ["portal_id", "year", "ies_code"], "inner")
+    return j.select(
+        "portal_id", "year", "ies_code", "ies_name", "sede_city", "students", "teachers",
+        guarded_ratio_column("students", "teachers").alias("student_teacher_ratio"),
+    )

@@ -20,6 +20,7 @@ CASES = [
     (Q.ratio_mart, Q.RATIO_MART_SQL),
     (Q.ratio_mart_pairwise, Q.RATIO_MART_PAIRWISE_SQL),
     (Q.mart_all_cities, Q.MART_ALL_CITIES_SQL),
+    (Q.mart_by_portal, Q.MART_BY_PORTAL_SQL),
     (Q.mart_decimal, Q.MART_DECIMAL_SQL),
     (Q.mart_literal, Q.MART_LITERAL_SQL),
     (Q.order_mart, Q.ORDER_MART_SQL),
