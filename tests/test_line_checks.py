@@ -49,6 +49,7 @@ def _lines(spark, rows):
 
 
 def test_quarantine_and_copies(spark):
+    # Made-up lines with deliberately malformed years and counts.
     rows = [
         ("enrollment_raw", "p/a.xlsx", 2, "2022", "1", "U", "Bogotá", "10"),
         ("enrollment_raw", "p/a.xlsx", 2, "2022", "1", "U", "Bogotá", "10"),  # read twice

@@ -42,6 +42,7 @@ def test_mart_jobs_on_odd_rows(spark, odd_dir, job, sql):
 
 
 def test_pairwise_equals_brute_force_line_join(spark):
+    # Made-up staging rows: repeated keys, null, zero and negative counts.
     students = spark.createDataFrame(
         [(2022, "A", "Uni A", "Bogotá", 10), (2022, "A", "Uni A", "Bogotá", 5), (2022, "A", "Uni A", "Bogota", 7),
          (2022, "B", "Uni B", "Bogotá", None), (2023, "A", "Uni A", "Bogotá", 3), (2022, "C", "Uni C", "Bogotá", 1)],

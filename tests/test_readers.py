@@ -11,6 +11,7 @@ from sheetmart.operators.links import _resolve
 
 
 def test_anchor_text_and_href():
+    # A made-up page with malformed markup on purpose (unclosed and nested anchors).
     html = (
         '<p><A HREF="x.xlsx">Docentes <b>2022</b></A>'
         '<a name="s1">no href</a>'
@@ -87,6 +88,8 @@ def test_first_sheet_cells():
 
 
 def test_not_workbooks():
+    # Made up for the test: an HTML error page, a truncated archive, a legacy
+    # binary header and a ZIP without a workbook, all deliberately broken.
     good = _xlsx('<row r="1"><c r="A1" t="s"><v>0</v></c></row>', ["h"])
     assert is_workbook(good)
     assert not is_workbook(b"")
