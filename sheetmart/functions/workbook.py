@@ -219,6 +219,19 @@ def unique_headers(values: list) -> list[str]:
     return names
 
 
+def _sheet_rows(zf: zipfile.ZipFile, part: str):
+    """Row elements of a sheet part, parsed incrementally (each row is cleared by the caller)."""
+    try:
+        with zf.open(part) as stream:
+            for _, element in ET.iterparse(stream, events=("end",)):
+                if element.tag == MAIN + "row":
+                    yield element
+    except KeyError as e:
+        raise WorkbookError(f"missing part {part}") from e
+    except (ET.ParseError, zipfile.BadZipFile, OSError, EOFError) as e:
+        raise WorkbookError(f"unreadable part {part}: {e}") from e
+
+
 def read_first_sheet(body: bytes) -> tuple[list[str], list[tuple[int, list[str | None]]]]:
     """(headers, data rows) of the first sheet.
 
@@ -236,10 +249,9 @@ def read_first_sheet(body: bytes) -> tuple[list[str], list[tuple[int, list[str |
         raise WorkbookError("first sheet has no part")
     strings = _shared_strings(zf, wb_rels)
     date_styles = _date_styles(zf, wb_rels)
-    root = _xml(zf, wb_rels[rid][1])
     rows: dict[int, dict[int, object]] = {}
     next_row = 1
-    for row in root.iter(MAIN + "row"):
+    for row in _sheet_rows(zf, wb_rels[rid][1]):
         r = int(row.get("r", next_row))
         next_row = r + 1
         cells = rows.setdefault(r, {})
@@ -251,6 +263,7 @@ def read_first_sheet(body: bytes) -> tuple[list[str], list[tuple[int, list[str |
             value = _cell_value(cell, strings, date_styles)
             if _present(value):
                 cells[col] = value
+        row.clear()
     filled = [r for r, cells in rows.items() if cells]
     last = max(filled, default=1)
     width = max((max(cells) + 1 for cells in rows.values() if cells), default=0)

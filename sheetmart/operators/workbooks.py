@@ -42,9 +42,24 @@ STAGING_NAMES = {
 STAGING_COLUMNS = ["year", "ies_code", "ies_name", "sede_city", "count"]
 
 
+FLUSH_ROWS = 50_000
+
+
+def _cell_frame(out: dict) -> pd.DataFrame:
+    return pd.DataFrame(out).astype({"fetch_id": "int64", "row_num": "int32", "col_pos": "int32"})
+
+
+def _row_frame(out: dict) -> pd.DataFrame:
+    return pd.DataFrame(out).astype({"fetch_id": "int64", "row_num": "int32"})
+
+
 def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Long cells; output is flushed every FLUSH_ROWS rows so memory stays bounded."""
+    def empty():
+        return {"fetch_id": [], "row_num": [], "col_pos": [], "header": [], "value": []}
+
+    out = empty()
     for batch in batches:
-        out = {"fetch_id": [], "row_num": [], "col_pos": [], "header": [], "value": []}
         for fetch_id, body in zip(batch["fetch_id"], batch["body"]):
             try:
                 headers, rows = read_first_sheet(body)
@@ -57,12 +72,19 @@ def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     out["col_pos"].append(pos)
                     out["header"].append(header)
                     out["value"].append(value)
-        yield pd.DataFrame(out).astype({"fetch_id": "int64", "row_num": "int32", "col_pos": "int32"})
+                if len(out["fetch_id"]) >= FLUSH_ROWS:
+                    yield _cell_frame(out)
+                    out = empty()
+    yield _cell_frame(out)
 
 
 def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Header row then data rows of each workbook, flushed every FLUSH_ROWS rows."""
+    def empty():
+        return {"fetch_id": [], "row_num": [], "cells": []}
+
+    out = empty()
     for batch in batches:
-        out = {"fetch_id": [], "row_num": [], "cells": []}
         for fetch_id, body in zip(batch["fetch_id"], batch["body"]):
             try:
                 headers, rows = read_first_sheet(body)
@@ -75,7 +97,10 @@ def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["fetch_id"].append(fetch_id)
                 out["row_num"].append(row_num)
                 out["cells"].append(cells)
-        yield pd.DataFrame(out).astype({"fetch_id": "int64", "row_num": "int32"})
+                if len(out["fetch_id"]) >= FLUSH_ROWS:
+                    yield _row_frame(out)
+                    out = empty()
+    yield _row_frame(out)
 
 
 def sheet_cells(bodies: DataFrame) -> DataFrame:
