@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from sheetmart.session import ship_package
+
 
 def fold(value: str) -> str:
     """NFKD, drop combining marks, lower-case."""
@@ -48,11 +50,13 @@ def _normalize_udf(values: pd.Series) -> pd.Series:
 
 def fold_text(col: Column | str) -> Column:
     """Accent- and case-folded text (NFKD, no combining marks, lower case)."""
+    ship_package()
     return _fold_udf(F.col(col) if isinstance(col, str) else col)
 
 
 def normalize_text(col: Column | str) -> Column:
     """Header-style normalization: fold, trim, spaces to underscores."""
+    ship_package()
     return _normalize_udf(F.col(col) if isinstance(col, str) else col)
 
 

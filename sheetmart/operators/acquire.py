@@ -20,7 +20,7 @@ from pyspark.sql.types import BooleanType
 
 from sheetmart.functions.workbook import is_workbook
 from sheetmart.operators.links import REQUEST_KEY
-from sheetmart.session import broadcast_if_small
+from sheetmart.session import broadcast_if_small, ship_package
 
 STATUSES = ("missing", "download_error", "empty_file", "invalid_format", "validated")
 
@@ -33,6 +33,7 @@ def _is_workbook_udf(bodies: pd.Series) -> pd.Series:
 def workbook_check(body: Column | str) -> Column:
     """True when the body is a ZIP package whose workbook part lists a sheet."""
     b = F.col(body) if isinstance(body, str) else body
+    ship_package()
     return F.when(b.isNull() | (F.octet_length(b) == 0), F.lit(False)).otherwise(_is_workbook_udf(b))
 
 

@@ -31,7 +31,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from sheetmart.functions.html import anchors
-from sheetmart.session import broadcast_if_small
+from sheetmart.session import broadcast_if_small, ship_package
 
 DATASET_TYPES = ("docentes", "matriculados")
 REQUEST_KEY = ["portal_id", "type", "year"]
@@ -73,6 +73,7 @@ def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def page_anchors(latest: DataFrame) -> DataFrame:
     """portal_id, page_url, pos, text, href for every anchor of every fetched page."""
     fetched = latest.where(F.col("html").isNotNull()).select("portal_id", "url", "html")
+    ship_package(latest.sparkSession)
     return fetched.mapInPandas(_anchor_rows, ANCHOR_SCHEMA)
 
 
@@ -98,6 +99,7 @@ def resolve_url(base: Column | str, href: Column | str) -> Column:
     """href made absolute against base; hrefs beginning with 'http' stay as they are."""
     b = F.col(base) if isinstance(base, str) else base
     h = F.col(href) if isinstance(href, str) else href
+    ship_package()
     return F.when(h.startswith("http"), h).otherwise(_resolve_udf(b, h))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sheetmart.functions.text import normalize_text
 from sheetmart.functions.workbook import WorkbookError, read_first_sheet
-from sheetmart.session import broadcast_if_small
+from sheetmart.session import broadcast_if_small, ship_package
 
 CELL_SCHEMA = "fetch_id bigint, row_num int, col_pos int, header string, value string"
 ROW_SCHEMA = "fetch_id bigint, row_num int, cells array<string>"
@@ -105,11 +105,13 @@ def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def sheet_cells(bodies: DataFrame) -> DataFrame:
     """fetch_id, row_num, col_pos, header, value for each data cell of each first sheet."""
+    ship_package(bodies.sparkSession)
     return bodies.select("fetch_id", "body").mapInPandas(_cells, CELL_SCHEMA)
 
 
 def sheet_rows(bodies: DataFrame) -> DataFrame:
     """fetch_id, row_num, cells; row 1 holds the header names, later rows the data."""
+    ship_package(bodies.sparkSession)
     return bodies.select("fetch_id", "body").mapInPandas(_rows, ROW_SCHEMA)
 
 

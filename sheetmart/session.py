@@ -8,8 +8,12 @@ setting must name shared storage, because executors write there.
 
 from __future__ import annotations
 
+import hashlib
+import io
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,3 +59,43 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000, known_rows: int
     """
     rows = df.count() if known_rows is None else known_rows
     return F.broadcast(df) if rows <= max_rows else df
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable by the Python workers, once per application.
+
+    The package's modules are zipped, written under the shared folder and
+    added with ``addPyFile``, so tasks find them whatever the workers' path.
+    Called before each Python function (pandas UDF, ``mapInPandas``) is
+    first created, since a function takes the session's includes at creation.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    from sheetmart.sources.rawzone import _filesystem
+
+    package = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in sorted(os.walk(package)):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package)))
+    data = buf.getvalue()
+    target = f"{shared_root(spark)}/code/sheetmart-{hashlib.sha1(data).hexdigest()[:16]}.zip"
+    filesystem, path = _filesystem(target)
+    if filesystem.get_file_info(path).size is None:
+        filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+        temp = f"{path}.{uuid.uuid4().hex}.part"
+        with filesystem.open_output_stream(temp) as out:
+            out.write(data)
+        filesystem.move(temp, path)
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

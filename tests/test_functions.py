@@ -66,3 +66,25 @@ def test_guarded_ratio(spark):
     rows = df.select(guarded_ratio("s", "t").alias("r"), guarded_ratio_decimal("s", "t").alias("d")).collect()
     assert rows[0].r == 2.5 and str(rows[0].d).startswith("2.5")
     assert all(r.r is None and r.d is None for r in rows[1:])
+
+
+def test_workers_import_the_package_from_any_directory(tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = (
+        "import sys, tempfile\n"
+        f"sys.path.insert(0, {repo!r})\n"
+        "from pyspark.sql import SparkSession\n"
+        "spark = (SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false')\n"
+        "         .config('spark.checkpoint.dir', tempfile.mkdtemp()).getOrCreate())\n"
+        "from sheetmart.functions.text import fold_text\n"
+        "df = spark.createDataFrame([('Bogotá',)], 'c string')\n"
+        "print('FOLDED=' + df.select(fold_text('c')).first()[0])\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env,
+                          capture_output=True, text=True, timeout=600)
+    assert "FOLDED=bogota" in done.stdout, done.stderr[-2000:]
