@@ -47,15 +47,16 @@ def validate_bodies(fetches: DataFrame) -> DataFrame:
     )
 
 
-def latest_responses(fetches: DataFrame, urls: DataFrame) -> DataFrame:
+def latest_responses(fetches: DataFrame, urls: DataFrame, max_urls: int | None = None) -> DataFrame:
     """url, fetch_id of the latest response to each wanted URL (ties to the larger fetch_id).
 
-    URLs never fetched have no row.
+    URLs never fetched have no row.  ``max_urls``, when known, bounds the
+    number of wanted URLs so the broadcast needs no count of its own.
     """
     wanted = urls.select("url").where(F.col("url").isNotNull()).distinct()
     return (
         fetches.select("url", "fetched_at", "fetch_id")
-        .join(broadcast_if_small(wanted), "url", "left_semi")
+        .join(broadcast_if_small(wanted, known_rows=max_urls), "url", "left_semi")
         .groupBy("url")
         .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("m"))
         .select("url", F.col("m.fetch_id").alias("fetch_id"))
@@ -71,16 +72,18 @@ def outcome_status(ok: Column, size: Column, valid: Column) -> Column:
     )
 
 
-def url_outcomes(fetches: DataFrame, urls: DataFrame) -> DataFrame:
+def url_outcomes(fetches: DataFrame, urls: DataFrame, max_urls: int | None = None) -> DataFrame:
     """One row per wanted URL: fetch_id (null when never fetched), ok, size, is_valid, status.
 
     ok: a response exists with status 200-299 and a body (empty bodies are ok).
-    Bodies are read once, only for the winning responses.
+    Bodies are read once, only for the winning responses.  ``max_urls``
+    (an upper bound on the wanted URLs, hence on the winners) lets both
+    broadcasts skip a count that would compute their input twice.
     """
-    latest = latest_responses(fetches, urls)
+    latest = latest_responses(fetches, urls, max_urls)
     responses = (
         fetches.select("fetch_id", "http_status", "body")
-        .join(broadcast_if_small(latest), "fetch_id", "inner")
+        .join(broadcast_if_small(latest, known_rows=max_urls), "fetch_id", "inner")
         .select(
             "url", "fetch_id",
             (F.col("http_status").between(200, 299) & F.col("body").isNotNull()).alias("ok"),

@@ -165,8 +165,10 @@ def choose_urls(spark: SparkSession, data_dir: str, years: Iterable[int] = DEFAU
 
 
 def _outcomes(spark, data_dir, chosen: DataFrame) -> DataFrame:
+    """Outcomes of every chosen and backup URL; ``chosen`` is a written table,
+    so its count is cheap and bounds the URLs at two per request."""
     urls = chosen.select("url").unionByName(chosen.select(F.col("fallback_url").alias("url")))
-    return A.url_outcomes(file_responses(spark, data_dir), urls)
+    return A.url_outcomes(file_responses(spark, data_dir), urls, max_urls=2 * chosen.count())
 
 
 def manifest_records(spark: SparkSession, data_dir: str, years: Iterable[int] = DEFAULT_YEARS,
