@@ -5,8 +5,9 @@ invalid_format or validated) and its body dropped, so only narrow rows reach
 the state.  A streaming aggregation keeps, per URL, the maximum of
 (fetched_at, fetch_id, outcome): a late older response can never replace a
 newer one, and the state store (checkpointed) carries it across restarts.
-Every micro-batch writes the complete current table to its own batch folder;
-the newest committed batch is the result.
+The query runs in update mode, so each micro-batch writes only the URLs whose
+maximum changed; since the value per URL only grows, the current table is the
+maximum per URL over all committed batches.
 """
 
 from __future__ import annotations
@@ -59,12 +60,12 @@ def track_fetch_status(spark: SparkSession, source: str, pattern: str, out: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, results, batch_id)
 
-    run_available(stream.writeStream.outputMode("complete").foreachBatch(sink), checkpoint)
+    run_available(stream.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
     return current_table(spark, results)
 
 
 def current_table(spark: SparkSession, results: str) -> DataFrame:
-    """The newest complete table written by the sink."""
-    batches = committed_batches(results)
-    paths = [batches[max(batches)]] if batches else []
-    return read_batches(spark, paths, "url string, fetch_id bigint, fetched_at timestamp, outcome string")
+    """The maximum per URL over every committed batch of changes."""
+    paths = list(committed_batches(results).values())
+    deltas = read_batches(spark, paths, "url string, fetch_id bigint, fetched_at timestamp, outcome string")
+    return latest_outcomes(deltas)
