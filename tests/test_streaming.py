@@ -30,7 +30,34 @@ def _split(table, folder, name, parts, order=None):
     return paths
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
 def test_enrollment_stream_restart(spark, small_dir, tmp_path):
+    _enrollment_restart(spark, small_dir, tmp_path)
+
+
+def test_enrollment_stream_rocksdb_state_kept_by_checkpoint(spark, small_dir, tmp_path):
+    """A first run on the RocksDB state store; the restart under the session default keeps it."""
+    previous = spark.conf.get(PROVIDER_KEY)
+
+    def first_run():
+        spark.conf.set(PROVIDER_KEY, ROCKSDB)
+
+    def restart():
+        spark.conf.set(PROVIDER_KEY, previous)
+
+    try:
+        _enrollment_restart(spark, small_dir, tmp_path, first_run, restart)
+    finally:
+        spark.conf.set(PROVIDER_KEY, previous)
+    offsets = sorted((f for f in (tmp_path / "ckpt" / "offsets").iterdir() if f.name.isdigit()),
+                     key=lambda f: int(f.name))
+    assert ROCKSDB in offsets[-1].read_text()
+
+
+def _enrollment_restart(spark, small_dir, tmp_path, before_first=None, before_restart=None):
     table = pq.read_table(f"{small_dir}/enrollment_raw.parquet")
     staged_parts = tmp_path / "parts"
     incoming = tmp_path / "incoming"
@@ -40,7 +67,11 @@ def test_enrollment_stream_restart(spark, small_dir, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     for p in paths[:2]:
         p.rename(incoming / p.name)
+    if before_first:
+        before_first()
     stage_enrollment_stream(spark, str(incoming), "enrollment-*.parquet", out, ckpt, max_files=1).count()
+    if before_restart:
+        before_restart()
     for p in paths[2:]:
         p.rename(incoming / p.name)
     pq.write_table(copies, incoming / "enrollment-copies.parquet")
