@@ -20,7 +20,7 @@ from pyspark.sql.types import BooleanType
 
 from sheetmart.functions.workbook import is_workbook
 from sheetmart.operators.links import REQUEST_KEY
-from sheetmart.session import broadcast_if_small, ship_package
+from sheetmart.session import broadcast_within, ship_package
 
 STATUSES = ("missing", "download_error", "empty_file", "invalid_format", "validated")
 
@@ -56,7 +56,7 @@ def latest_responses(fetches: DataFrame, urls: DataFrame, max_urls: int | None =
     wanted = urls.select("url").where(F.col("url").isNotNull()).distinct()
     return (
         fetches.select("url", "fetched_at", "fetch_id")
-        .join(broadcast_if_small(wanted, known_rows=max_urls), "url", "left_semi")
+        .join(broadcast_within(wanted, rows=max_urls), "url", "left_semi")
         .groupBy("url")
         .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("m"))
         .select("url", F.col("m.fetch_id").alias("fetch_id"))
@@ -83,7 +83,7 @@ def url_outcomes(fetches: DataFrame, urls: DataFrame, max_urls: int | None = Non
     latest = latest_responses(fetches, urls, max_urls)
     responses = (
         fetches.select("fetch_id", "http_status", "body")
-        .join(broadcast_if_small(latest, known_rows=max_urls), "fetch_id", "inner")
+        .join(broadcast_within(latest, rows=max_urls), "fetch_id", "inner")
         .select(
             "url", "fetch_id",
             (F.col("http_status").between(200, 299) & F.col("body").isNotNull()).alias("ok"),
@@ -182,4 +182,4 @@ def manifest_summary(records: DataFrame) -> DataFrame:
 def validated_bodies(records: DataFrame, fetches: DataFrame) -> DataFrame:
     """portal_id, type, year, fetch_id, dest, body of validated records."""
     v = records.where(F.col("status") == "validated").select(*REQUEST_KEY, "fetch_id", F.col("path").alias("dest"))
-    return fetches.select("fetch_id", "body").join(broadcast_if_small(v), "fetch_id", "inner")
+    return fetches.select("fetch_id", "body").join(broadcast_within(v), "fetch_id", "inner")

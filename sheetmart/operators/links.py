@@ -31,7 +31,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from sheetmart.functions.html import anchors
-from sheetmart.session import broadcast_if_small, ship_package
+from sheetmart.session import broadcast_within, ship_package
 
 DATASET_TYPES = ("docentes", "matriculados")
 REQUEST_KEY = ["portal_id", "type", "year"]
@@ -52,7 +52,7 @@ def latest_pages(pages: DataFrame) -> DataFrame:
         "portal_id", F.col("m.page_id").alias("page_id")
     )
     wide = pages.select("page_id", "url", "http_status", "html")
-    return wide.join(broadcast_if_small(winners), "page_id").select(
+    return wide.join(broadcast_within(winners), "page_id").select(
         "portal_id", "page_id", "url", F.when(F.col("http_status") == 200, F.col("html")).alias("html")
     )
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sheetmart.functions.text import normalize_text
 from sheetmart.functions.workbook import WorkbookError, read_first_sheet
-from sheetmart.session import broadcast_if_small, ship_package
+from sheetmart.session import broadcast_within, ship_package
 
 CELL_SCHEMA = "fetch_id bigint, row_num int, col_pos int, header string, value string"
 ROW_SCHEMA = "fetch_id bigint, row_num int, cells array<string>"
@@ -182,7 +182,7 @@ def workbook_lines(rows: DataFrame, mapping: DataFrame, books: DataFrame, books_
     """
     good = mapping.where(F.size("problems") == 0).join(books.drop("type"), "fetch_id")
     data = rows.where(F.col("row_num") > HEADER_ROW).join(
-        broadcast_if_small(good, known_rows=books_rows), "fetch_id", "inner")
+        broadcast_within(good, rows=books_rows), "fetch_id", "inner")
 
     def cell(c: str) -> Column:
         return F.try_element_at("cells", F.col(f"p_{c}") + 1)
@@ -213,6 +213,6 @@ def union_by_name(rows: DataFrame, names: DataFrame, books: DataFrame) -> DataFr
     vocab = sorted(r.name for r in first.select("name").distinct().collect() if r.name is not None)
     posmap = first.groupBy("fetch_id").agg(F.map_from_entries(F.collect_list(F.struct("name", "col_pos"))).alias("posmap"))
     meta = books.select("fetch_id", "portal_id", "type", "year").join(posmap, "fetch_id")
-    data = rows.where(F.col("row_num") > HEADER_ROW).join(broadcast_if_small(meta), "fetch_id", "inner")
+    data = rows.where(F.col("row_num") > HEADER_ROW).join(broadcast_within(meta), "fetch_id", "inner")
     cols = [F.try_element_at("cells", F.element_at("posmap", F.lit(n)) + 1).alias(n) for n in vocab]
     return data.select("portal_id", "type", "year", "fetch_id", "row_num", *cols)

@@ -31,7 +31,7 @@ from sheetmart.operators.lines import CITY_NEEDLE, DEFAULT_YEARS, quarantine
 from sheetmart.operators.staging import stage_lines, students_view, teachers_view
 from sheetmart.plans import mart
 from sheetmart.plans.inputs import table_path
-from sheetmart.session import broadcast_if_small, materialize, run_folder, shared_root
+from sheetmart.session import broadcast_within, materialize, run_folder, shared_root
 from sheetmart.sources import manifest as MF
 from sheetmart.sources import rawzone as RZ
 
@@ -186,7 +186,7 @@ def fetch_files(spark: SparkSession, data_dir: str, raw_zone: str | None = None,
     chosen = materialize(chosen_urls(spark, data_dir, years), run_folder(spark, "chosen"))
     fetched = materialize(A.fetch_files(chosen, _outcomes(spark, data_dir, chosen)), run_folder(spark, "fetched"))
     ok = fetched.where("ok").select("fetch_id", "dest")
-    bodies = file_responses(spark, data_dir).select("fetch_id", "body").join(broadcast_if_small(ok), "fetch_id")
+    bodies = file_responses(spark, data_dir).select("fetch_id", "body").join(broadcast_within(ok), "fetch_id")
     RZ.store_bodies(bodies, raw_zone or run_folder(spark, "raw")).write.format("noop").mode("overwrite").save()
     return fetched
 
@@ -278,14 +278,14 @@ def staged_workbook_lines(rows, mapping, books, years=DEFAULT_YEARS, needle=CITY
     lines = W.workbook_lines(rows, mapping, books, books_rows).drop("portal_id")
     kept = stage_lines(lines, years, needle, distinct=False)
     portal = books.select(F.col("path").alias("source_path"), "portal_id")
-    kept = kept.join(broadcast_if_small(portal, known_rows=books_rows), "source_path")
+    kept = kept.join(broadcast_within(portal, rows=books_rows), "source_path")
     return kept, quarantine(lines)
 
 
 def _books_and_bodies_from_fetches(spark, data_dir, records):
     books = _validated_books(records)
     bodies = file_responses(spark, data_dir).select("fetch_id", "body").join(
-        broadcast_if_small(books.select("fetch_id")), "fetch_id")
+        broadcast_within(books.select("fetch_id")), "fetch_id")
     return books, bodies
 
 
@@ -362,7 +362,7 @@ def build_from_zone(spark: SparkSession, records: DataFrame, raw_zone: str,
     if sizes.ids != sizes.n:
         raise RuntimeError("two raw-zone paths share a 64-bit hash; rename the raw zone files")
     stored = RZ.read_stored(spark, raw_zone)
-    bodies = stored.join(broadcast_if_small(books.select("path", "fetch_id"), known_rows=sizes.n), "path",
+    bodies = stored.join(broadcast_within(books.select("path", "fetch_id"), rows=sizes.n), "path",
                          "inner").select("fetch_id", "body")
     rows, _, mapping = parsed_workbooks(spark, bodies, books)
     mapping = materialize(mapping, f"{out}/mapping")
