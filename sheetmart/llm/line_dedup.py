@@ -25,6 +25,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, BooleanType, LongType
 from xxhash import xxh64_intdigest
 
+from sheetmart.llm.mixing import word_count
 from sheetmart.session import broadcast_within, materialize, run_folder, ship_package
 
 #: Lines with fewer words are left alone: short lines repeat by chance.
@@ -151,9 +152,10 @@ def _near_links(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     found = docs.join(side, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
     found = found.select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
     found = found.select("w.whole", "w.place", F.expr("lines[w.place.line]").alias("text")).dropDuplicates(["whole"])
+    found = found.withColumn("n", word_count(F.col("text")))
     found = materialize(found, run_folder(spark, "paired-texts"))
 
-    emitted = found.select("whole", "place", F.posexplode(_variants("text")).alias("at", "variant"), F.size(F.split(F.trim("text"), r"\s+")).alias("n"))
+    emitted = found.select("whole", "place", "n", F.posexplode(_variants("text")).alias("at", "variant"))
     # 0: the line itself; 1: a word left out; 2: the same with the word's place, where replaced words meet.
     kind = F.when(F.col("at") == 0, 0).when(F.col("at") <= F.col("n"), 1).otherwise(2)
     meet = Window.partitionBy("variant")
@@ -210,9 +212,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
     same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_key"))
     joined = docs.join(per_doc.hint("shuffle_hash"), same, "left").drop("_id", "_key")
-    lines = F.split(text_col, "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed_lines.line"))
-    text = F.when(F.col("removed_lines").isNull(), F.col(text_col)).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
-    )
-    return joined.withColumn(text_col, text)
+    # Split into a column of its own, so that a text is split once and not for every line kept.
+    split = joined.withColumn("_lines", F.when(F.col("removed_lines").isNotNull(), F.split(text_col, "\n")))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("removed_lines.line"))
+    text = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
+    return split.withColumn(text_col, F.when(F.col("removed_lines").isNull(), F.col(text_col)).otherwise(text)).drop("_lines")
