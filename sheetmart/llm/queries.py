@@ -63,11 +63,15 @@ def _written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
+
+
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts of each known form, and the places of all spans."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     found = secrets.secret_spans(docs, secrets.train(secrets.labelled_samples(docs)))
-    counts = [F.size(F.filter("known_secrets", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    counts = [_count(F.col("known_secrets"), kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
     spans = F.array_sort(F.concat("known_secrets", "random_strings"))
     return found.select("doc_id", *counts, F.sha2(_written(F.col("known_secrets")), 256).alias("base_sha256"), _written(spans).alias("spans"))
 
