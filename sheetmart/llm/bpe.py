@@ -138,7 +138,8 @@ def encode(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
         np.cumsum([len(d) // 4 for d in done], out=offsets[1:])
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(done), np.int32)))
 
-    return run(text)
+    # Spark would encode once for every use of the ids if it could tell that the result is always the same.
+    return run.asNondeterministic()(text)
 
 
 def decode(spark: SparkSession, ids: Column, tokenizer_path: str) -> Column:
