@@ -102,6 +102,7 @@ def broadcast_within(df: DataFrame, row_bytes: int = 64, rows: int | None = None
 
 
 _SHIPPED: set[str] = set()
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def ship_package(spark: SparkSession | None = None) -> None:
@@ -111,11 +112,15 @@ def ship_package(spark: SparkSession | None = None) -> None:
     added with ``addPyFile``, so tasks find them whatever the workers' path.
     Called before each Python function (pandas UDF, ``mapInPandas``) is
     first created, since a function takes the session's includes at creation.
+    Rows here hold whole documents, so a session that left Spark's default of
+    10,000 rows in one Arrow batch gets 1,000, which bounds a worker's memory.
     """
     spark = spark or SparkSession.getActiveSession()
     if spark is None:
         return
     sc = spark.sparkContext
+    if spark.conf.get(_BATCH_ROWS) == "10000":
+        spark.conf.set(_BATCH_ROWS, "1000")
     if sc.applicationId in _SHIPPED:
         return
     package = os.path.dirname(os.path.abspath(__file__))
