@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,9 +27,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from sheetmart.session import ship_package
 
-#: Fragments a worker remembers before it starts anew (about 100 MB).
-REMEMBERED = 400_000
-_CHUNK_BYTES = 4 << 20
+#: Fragments a task remembers before it starts anew (about 75 MB).
+REMEMBERED = 300_000
+_CHUNK_BYTES = 1 << 20
 _SPACES = b" \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f"
 
 
@@ -118,6 +119,20 @@ def _codec(vocabulary: str) -> Codec:
     return Codec(vocabulary)
 
 
+def _encode_batch(codec: Codec, texts: pa.Array) -> pa.Array:
+    done, chunk, held = [], [], 0
+    for text in texts:
+        data = (text.as_py() or "").encode("utf-8", "replace")
+        chunk.append(data)
+        held += len(data)
+        if held > _CHUNK_BYTES:
+            done, chunk, held = done + codec.encode(chunk), [], 0
+    done += codec.encode(chunk)
+    offsets = np.zeros(len(done) + 1, np.int32)
+    np.cumsum([len(d) // 4 for d in done], out=offsets[1:])
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(done), np.int32)))
+
+
 def encode(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
     """Token ids (array<int>) of a text column; null and empty texts have none."""
     ship_package(spark)
@@ -125,18 +140,12 @@ def encode(spark: SparkSession, text: Column, tokenizer_path: str) -> Column:
         vocabulary = spark.sparkContext.broadcast(f.read())
 
     @arrow_udf(ArrayType(IntegerType()))
-    def run(texts: pa.Array) -> pa.Array:
-        codec, done, chunk, held = _codec(vocabulary.value), [], [], 0
-        for text in texts:
-            data = (text.as_py() or "").encode("utf-8", "replace")
-            chunk.append(data)
-            held += len(data)
-            if held > _CHUNK_BYTES:
-                done, chunk, held = done + codec.encode(chunk), [], 0
-        done += codec.encode(chunk)
-        offsets = np.zeros(len(done) + 1, np.int32)
-        np.cumsum([len(d) // 4 for d in done], out=offsets[1:])
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(done), np.int32)))
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(vocabulary.value)
+        for texts in batches:
+            yield _encode_batch(codec, texts)
+        # The worker lives on for other tasks, which need the memory.
+        codec.ids_of.clear()
 
     # Spark would encode once for every use of the ids if it could tell that the result is always the same.
     return run.asNondeterministic()(text)
