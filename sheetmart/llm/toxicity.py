@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -67,9 +66,11 @@ def fit(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
 
 
 def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = sorted(chain.from_iterable(zip(*(c.to_pylist() for c in b.columns)) for b in batches))
+    # Only the features are kept; sorting makes the order of training the same on every run.
+    rows = [(k.as_py(), y.as_py(), np.unique(feature_places(t.as_py()))) for b in batches for k, y, t in zip(*b.columns)]
     if rows:
-        w = fit([np.unique(feature_places(t)) for _, _, t in rows], np.array([y for _, y, _ in rows], float))
+        rows.sort(key=lambda r: (r[0], r[1], len(r[2])))
+        w = fit([r[2] for r in rows], np.array([r[1] for r in rows], float))
         at = np.flatnonzero(w)
         yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(w[at])], names=["place", "weight"])
 
