@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sheetmart.session import materialize, run_folder, ship_package
 
 CANDIDATES_PER_BLOCK, QUERIES_PER_BLOCK = 4096, 1024
-_SEGMENTS, _ROUNDS = 16, 8
+_SEGMENTS, _ROUNDS = 4, 4
 
 
 def finite(vector: Column) -> Column:
@@ -44,11 +44,13 @@ class ImpactIndex:
         self.vectors = vectors
         self.low, self.high = vectors.min(axis=0), vectors.max(axis=0)
         self.bounds = np.linspace(0, len(vectors), _SEGMENTS + 1).astype(int)
-        self.ids, self.impacts = [], []
+        self.ids, self.impacts, self.most = [], [], []
         for impact in (vectors - self.low, self.high - vectors):
             order = np.argsort(-impact, axis=0, kind="stable")
             self.ids.append(order.T.copy())
             self.impacts.append(np.take_along_axis(impact, order, axis=0).T.astype(float))
+            # The first posting of a segment has the largest impact in it.
+            self.most.append(self.impacts[-1][:, self.bounds[:-1]])
 
     def search(self, query: np.ndarray, k: int) -> np.ndarray:
         """Rows of a superset of the k best candidates, ties at the k-th score included."""
@@ -56,17 +58,14 @@ class ImpactIndex:
         if n <= k:
             return np.arange(n)
         weight, side = np.abs(query).astype(float), (query < 0).astype(int)
-        impacts = np.stack([self.impacts[s][d] for d, s in enumerate(side)])
-        starts = self.bounds[:-1]
-        # The first posting of a segment has the largest contribution in it.
-        most = weight[:, None] * impacts[:, starts]
+        most = weight[:, None] * np.where(side[:, None] == 0, *self.most)
         order = np.argsort(-most, axis=None, kind="stable")
         scores, reached = np.zeros(n), np.zeros(dims, int)
         for part in np.array_split(order, _ROUNDS):
             dim, segment = np.divmod(part, _SEGMENTS)
             spans = [(d, self.bounds[s], self.bounds[s + 1]) for d, s in zip(dim.tolist(), segment.tolist())]
             ids = np.concatenate([self.ids[side[d]][d, a:b] for d, a, b in spans])
-            scores += np.bincount(ids, np.concatenate([weight[d] * impacts[d, a:b] for d, a, b in spans]), n)
+            scores += np.bincount(ids, np.concatenate([weight[d] * self.impacts[side[d]][d, a:b] for d, a, b in spans]), n)
             np.maximum.at(reached, dim, segment + 1)
             open_dims = reached < _SEGMENTS
             still = most[open_dims, reached[open_dims]].sum()
