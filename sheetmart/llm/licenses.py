@@ -14,7 +14,7 @@ import math
 import re
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetmart.llm.license_texts import TEMPLATES
@@ -95,4 +95,8 @@ def find_licenses(
     dice = 2.0 * F.size(F.array_intersect("found", "bigrams")) / (F.col("n") + m)
     near = passages.join(F.broadcast(by_size), "n").withColumn("dice", dice).where(F.col("dice") >= threshold)
     best = near.groupBy("id", "unit", "number", "passage").agg(F.min(F.struct((-F.col("dice")).alias("d"), "license")).alias("best"))
-    return best.select(F.col("id").alias(id_col), F.col("best.license").alias("license"), (-F.col("best.d")).alias("dice"), "unit", "number", "passage")
+    best = best.select("id", F.col("best.license").alias("license"), (-F.col("best.d")).alias("dice"), "unit", "number", "passage")
+    # A statement found as a line is not reported again with the paragraph around it.
+    in_lines = F.collect_set(F.when(F.col("unit") == "line", F.col("passage"))).over(Window.partitionBy("id", "license"))
+    repeated = (F.col("unit") == "paragraph") & F.exists("in_lines", lambda line: F.col("passage").contains(line))
+    return best.withColumn("in_lines", in_lines).where(~repeated).drop("in_lines").withColumnRenamed("id", id_col)
