@@ -18,6 +18,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from datetime import datetime, timedelta
 from xml.etree import ElementTree as ET
 
@@ -44,6 +45,10 @@ class WorkbookError(ValueError):
     """The body is not a readable workbook."""
 
 
+# What a truncated, corrupt or encrypted part raises while it is read.
+_UNREADABLE = (ET.ParseError, zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, RuntimeError, OSError, EOFError, ValueError)
+
+
 def _open(body: bytes) -> zipfile.ZipFile:
     if not body:
         raise WorkbookError("empty body")
@@ -58,7 +63,7 @@ def _xml(zf: zipfile.ZipFile, name: str) -> ET.Element:
         return ET.fromstring(zf.read(name))
     except KeyError as e:
         raise WorkbookError(f"missing part {name}") from e
-    except (ET.ParseError, zipfile.BadZipFile, OSError, EOFError, zipfile.LargeZipFile) as e:
+    except _UNREADABLE as e:
         raise WorkbookError(f"unreadable part {name}: {e}") from e
 
 
@@ -152,6 +157,8 @@ def _column_index(letters: str) -> int:
 
 
 def _number_text(raw: str, as_date: bool) -> str:
+    if not as_date and re.fullmatch(r"-?[0-9]+", raw.strip()):
+        return str(int(raw))  # exact, however long
     value = float(raw)
     if as_date:
         stamp = EXCEL_EPOCH + timedelta(days=value)
@@ -228,11 +235,19 @@ def _sheet_rows(zf: zipfile.ZipFile, part: str):
                     yield element
     except KeyError as e:
         raise WorkbookError(f"missing part {part}") from e
-    except (ET.ParseError, zipfile.BadZipFile, OSError, EOFError) as e:
+    except _UNREADABLE as e:
         raise WorkbookError(f"unreadable part {part}: {e}") from e
 
 
 def read_first_sheet(body: bytes) -> tuple[list[str], list[tuple[int, list[str | None]]]]:
+    """(headers, data rows) of the first sheet; ``WorkbookError`` when any of it cannot be read."""
+    try:
+        return _first_sheet(body)
+    except (ValueError, IndexError, OverflowError) as e:  # numbers and references inside the parts
+        raise WorkbookError(f"unreadable sheet: {e}") from e
+
+
+def _first_sheet(body: bytes) -> tuple[list[str], list[tuple[int, list[str | None]]]]:
     """(headers, data rows) of the first sheet.
 
     Data rows are (sheet row number, cells) from row 2 to the last row holding

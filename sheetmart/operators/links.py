@@ -67,7 +67,8 @@ def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["pos"].append(pos)
                 out["text"].append(text)
                 out["href"].append(href)
-        yield pd.DataFrame(out).astype({"portal_id": "int64", "pos": "int32"})
+        if out["pos"]:
+            yield pd.DataFrame(out).astype({"portal_id": "int64", "pos": "int32"})
 
 
 def page_anchors(latest: DataFrame) -> DataFrame:
@@ -87,7 +88,10 @@ def _resolve(base: str | None, href: str | None) -> str | None:
         return None
     if href.startswith("http") or base is None:
         return href
-    return urljoin(base, href)
+    try:
+        return urljoin(base, href)
+    except ValueError:  # a malformed href names no other address than itself
+        return href
 
 
 @pandas_udf(StringType())

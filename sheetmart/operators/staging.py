@@ -79,10 +79,11 @@ def assert_readable(lines: DataFrame, sample: int = 5) -> None:
     """Fail when any line, in any city or year, has an unreadable year or count.
 
     Runs as its own action over the unfiltered input, so that no optimizer
-    reordering can hide a bad value behind a filter.  Only a handful of
-    offending rows come back to the driver.
+    reordering can hide a bad value behind a filter.  The error gives their
+    number and the first ones, unreadable years before unreadable counts.
     """
-    bad = quarantine(lines).limit(sample).collect()
+    unreadable = quarantine(lines)
+    bad = unreadable.orderBy(F.desc(F.col("reason") == "year"), "source_path", "row_num").limit(sample).collect()
     if bad:
         shown = ", ".join(f"{r['source_path']}:{r['row_num']} {r['reason']}={r['value']!r}" for r in bad)
-        raise StrictStagingError(f"unreadable values in raw lines: {shown}")
+        raise StrictStagingError(f"{unreadable.count()} unreadable values in raw lines, the first ones: {shown}")

@@ -75,7 +75,8 @@ def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if len(out["fetch_id"]) >= FLUSH_ROWS:
                     yield _cell_frame(out)
                     out = empty()
-    yield _cell_frame(out)
+    if out["fetch_id"]:
+        yield _cell_frame(out)
 
 
 def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,7 +101,8 @@ def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if len(out["fetch_id"]) >= FLUSH_ROWS:
                     yield _row_frame(out)
                     out = empty()
-    yield _row_frame(out)
+    if out["fetch_id"]:
+        yield _row_frame(out)
 
 
 def sheet_cells(bodies: DataFrame) -> DataFrame:
