@@ -2,17 +2,20 @@
 
 Tables are Parquet tables with an explicit location under the job's shared
 folder, so that executors on every host can write them and a rerun in a new
-session finds the same files.  Every write replaces the whole contents
-(``INSERT OVERWRITE``), which is what makes reruns leave one copy: a stopped
-run either committed its overwrite or left the previous contents in place.
+session finds the same files.  Every write makes a new version folder and then
+points the table at it.  A run that stops midway leaves the earlier version in
+place, readers never see a table half written, and reruns leave one copy.
+Earlier versions stay until their folders are cleaned up.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sheetmart.session import shared_root
+from sheetmart.session import hadoop_path, shared_root
 
 
 def warehouse_root(spark: SparkSession, warehouse: str | None = None) -> str:
@@ -24,12 +27,25 @@ def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _table_root(spark: SparkSession, name: str, warehouse: str | None) -> str:
+    db, _, table = name.rpartition(".")
+    return f"{warehouse_root(spark, warehouse)}/{db or 'default'}/{table}"
+
+
+def _latest_version(spark: SparkSession, root: str) -> str:
+    """The newest complete version folder under ``root``, or the name of an empty first one."""
+    filesystem, path = hadoop_path(spark, root)
+    found = [s.getPath().toString() for s in filesystem.listStatus(path)] if filesystem.exists(path) else []
+    complete = [v for v in found if filesystem.exists(hadoop_path(spark, f"{v}/_SUCCESS")[1])]
+    return max(complete, default=f"{root}/version-0")
+
+
 def ensure_table(spark: SparkSession, name: str, schema: StructType, warehouse: str | None = None) -> None:
     """Create the table's schema (database) and the table when absent."""
     db, _, table = name.rpartition(".")
     if db:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{db}`")
-    location = f"{warehouse_root(spark, warehouse)}/{db or 'default'}/{table}"
+    location = _latest_version(spark, _table_root(spark, name, warehouse))
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet LOCATION '{location}'"
     )
@@ -54,7 +70,10 @@ def overwrite_table(
     if on_empty == "keep" and df.isEmpty():
         return False
     columns = spark.table(name).columns
-    df.select(*columns).write.insertInto(name, overwrite=True)
+    version = f"{_table_root(spark, name, warehouse)}/version-{time.time_ns():020d}"
+    df.select(*columns).write.parquet(version)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+    spark.catalog.refreshTable(name)
     return True
 
 

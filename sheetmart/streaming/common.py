@@ -16,16 +16,24 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sheetmart.session import hadoop_path
 from sheetmart.sources.rawzone import _filesystem
 
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema: StructType,
                 max_files: int | None = None) -> DataFrame:
-    """Parquet files of ``folder`` whose name matches ``pattern``, read as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Parquet files of ``folder`` whose name matches ``pattern``, read as a stream.
+
+    When ``pattern`` names one folder, as a table of several files does, the
+    stream reads the files in it.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    filesystem, table = hadoop_path(spark, f"{folder}/{pattern}")
+    if filesystem.exists(table) and filesystem.getFileStatus(table).isDirectory():
+        return reader.parquet(f"{folder}/{pattern}")
+    return reader.option("pathGlobFilter", pattern).parquet(folder)
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
