@@ -376,7 +376,8 @@ def build_from_zone(spark: SparkSession, records: DataFrame, raw_zone: str,
         problems = [f"{r.portal_id}/{r.type}_{r.year}: {r.problem}" for r in skipped.limit(20).collect()]
         problems += [f"{r.source_path}:{r.row_num} {r.reason}={r.value!r}" for r in left_out.limit(20).collect()]
         if problems:
-            raise StrictRunError("strict run stopped before writing tables: " + "; ".join(problems))
+            totals = f"{skipped.count()} workbooks in {out}/skipped, {left_out.count()} lines in {out}/quarantine"
+            raise StrictRunError(f"strict run stopped before writing tables ({totals}), the first ones: " + "; ".join(problems))
         mart.assert_non_empty(students, teachers)
     mart.load_staging_frames(students, teachers)
     return mart.facts_from_staging(spark)
