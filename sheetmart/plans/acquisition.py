@@ -268,7 +268,8 @@ def parsed_workbooks(spark: SparkSession, bodies: DataFrame, books: DataFrame) -
 def skipped_workbooks(mapping: DataFrame, books: DataFrame) -> DataFrame:
     """portal_id, type, year, fetch_id, problem: one row per workbook and problem."""
     bad = mapping.where(F.size("problems") > 0).select("fetch_id", F.explode("problems").alias("problem"))
-    return books.join(bad, "fetch_id").select(*K.REQUEST_KEY, "fetch_id", "problem")
+    shown = F.col("response_id" if "response_id" in books.columns else "fetch_id").alias("fetch_id")
+    return books.join(bad, "fetch_id").select(*K.REQUEST_KEY, shown, "problem")
 
 
 def staged_workbook_lines(rows, mapping, books, years=DEFAULT_YEARS, needle=CITY_NEEDLE,
@@ -283,10 +284,11 @@ def staged_workbook_lines(rows, mapping, books, years=DEFAULT_YEARS, needle=CITY
 
 
 def _books_and_bodies_from_fetches(spark, data_dir, records):
-    books = _validated_books(records)
-    bodies = file_responses(spark, data_dir).select("fetch_id", "body").join(
-        broadcast_within(books.select("fetch_id")), "fetch_id")
-    return books, bodies
+    """Validated requests and their bodies, under an id per request: several requests may share one response."""
+    books = _validated_books(records).withColumn("response_id", F.col("fetch_id")).withColumn("fetch_id", F.xxhash64("path"))
+    responses = file_responses(spark, data_dir).select(F.col("fetch_id").alias("response_id"), "body")
+    bodies = responses.join(broadcast_within(books.select("response_id", "fetch_id")), "response_id")
+    return books, bodies.select("fetch_id", "body")
 
 
 def stage_workbooks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -431,6 +433,11 @@ def run_lenient(spark: SparkSession, data_dir: str, raw_zone: str | None = None,
     return run_pipeline(spark, data_dir, strict=False, raw_zone=raw_zone, manifest_root=manifest_root)
 
 
+def run_chosen_years(spark: SparkSession, data_dir: str, years: Iterable[int] = (2025, 2022, 2023, 2022)) -> DataFrame:
+    """Lenient run for a caller's own years, gaps and repeats allowed; every step uses the whole list once."""
+    return run_pipeline(spark, data_dir, years=sorted(set(years)), strict=False)
+
+
 def rerun_from_manifest(spark: SparkSession, data_dir: str, raw_zone: str | None = None,
                         manifest_root: str | None = None) -> DataFrame:
     """Acquire once, then build staging and the mart twice from the stored manifest and files only."""

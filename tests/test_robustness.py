@@ -76,3 +76,23 @@ def test_a_stopped_write_leaves_the_earlier_rows(spark):
 def test_the_strict_error_names_an_unreadable_year(spark, mid_dir):
     with pytest.raises(StrictStagingError, match="year="):
         mart.stage_students_strict(spark, mid_dir)
+
+
+def test_two_requests_that_share_a_response_each_stage_its_lines(spark, small_dir, tmp_path):
+    for name in ("portal_pages", "file_fetches"):
+        os.symlink(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    records = acquisition.manifest_records(spark, small_dir).where("status = 'validated'")
+    url = records.select("url").first()["url"]
+    backups = spark.read.parquet(f"{small_dir}/fallback_urls.parquet").withColumn("url", F.lit(url))
+    backups.write.parquet(f"{tmp_path}/fallback_urls.parquet")
+    records = acquisition.manifest_records(spark, str(tmp_path)).where(F.col("status") == "validated")
+    sharing = records.where(F.col("url") == url).count()
+    staged = acquisition.stage_workbooks(spark, str(tmp_path)).groupBy("portal_id", "type").count().collect()
+    problems = acquisition.check_required_columns(spark, str(tmp_path)).where("problem LIKE '%collision%'").count()
+    assert sharing > 1 and len(staged) > 0 and problems == 0
+
+
+def test_a_run_for_chosen_years_ignores_order_and_repeats(spark, small_dir):
+    mart_rows = {tuple(r) for r in acquisition.run_chosen_years(spark, small_dir, [2025, 2022, 2022]).collect()}
+    assert mart_rows == {tuple(r) for r in acquisition.run_chosen_years(spark, small_dir, [2022, 2025]).collect()}
+    assert {r[0] for r in mart_rows} <= {2022, 2025}
