@@ -63,9 +63,9 @@ class ImpactIndex:
         scores, reached = np.zeros(n), np.zeros(dims, int)
         for part in np.array_split(order, _ROUNDS):
             dim, segment = np.divmod(part, _SEGMENTS)
-            spans = [(d, self.bounds[s], self.bounds[s + 1]) for d, s in zip(dim.tolist(), segment.tolist())]
-            ids = np.concatenate([self.ids[side[d]][d, a:b] for d, a, b in spans])
-            scores += np.bincount(ids, np.concatenate([weight[d] * self.impacts[side[d]][d, a:b] for d, a, b in spans]), n)
+            for d, a, b in zip(dim.tolist(), self.bounds[segment].tolist(), self.bounds[segment + 1].tolist()):
+                # A candidate has one posting in each dimension, so no id repeats within a segment.
+                scores[self.ids[side[d]][d, a:b]] += weight[d] * self.impacts[side[d]][d, a:b]
             np.maximum.at(reached, dim, segment + 1)
             open_dims = reached < _SEGMENTS
             still = most[open_dims, reached[open_dims]].sum()
