@@ -1,10 +1,10 @@
 """Exact top-k search by inner product over an impact-ordered index.
 
 Vectors hold integers.  Candidates are indexed in blocks of bounded size: for
-each dimension, postings sorted by impact and cut into segments.  A query adds
-up segments in descending order of what they can contribute to its score and
-stops only when no other candidate can still reach the k-th best score seen;
-the remaining possible members are then scored exactly.  Blocks of queries meet
+each dimension, postings cut into segments by quantised impact.  Queries add up
+segments in descending order of impact, many queries at once, and a query stops
+only when no other candidate can still reach the k best scores seen; the
+remaining possible members are then scored exactly.  Blocks of queries meet
 blocks of candidates, so no task holds a whole table.
 """
 
@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 from sheetmart.session import materialize, run_folder, ship_package
 
 CANDIDATES_PER_BLOCK, QUERIES_PER_BLOCK = 4096, 1024
-_SEGMENTS, _ROUNDS = 4, 4
+#: Queries whose scores a task adds up together.
+QUERIES_AT_ONCE = 128
+#: Levels of quantised impact.
+SEGMENTS = 4
+#: Possible members, as a multiple of k, that are few enough to score exactly.
+ENOUGH = 8
 
 
 def finite(vector: Column) -> Column:
@@ -33,62 +38,65 @@ def scaled_integers(vector: Column, scale: int = 256) -> Column:
 
 
 class ImpactIndex:
-    """Postings of one block of candidates, by dimension and direction, in descending impact.
+    """Postings of one block of candidates, in segments of descending quantised impact.
 
-    A component's impact is its distance from the block's smallest value in
-    the dimension, or from the largest one for queries with a negative weight,
-    so that impacts and contributions are never negative.
+    Each dimension has two posting lists.  A component's impact is its distance
+    from the block's smallest value in the dimension for queries with a positive
+    weight there, and from the largest one for a negative weight, so impacts and
+    contributions are never negative.
     """
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
-        self.low, self.high = vectors.min(axis=0), vectors.max(axis=0)
-        self.bounds = np.linspace(0, len(vectors), _SEGMENTS + 1).astype(int)
-        self.ids, self.impacts, self.most = [], [], []
-        for impact in (vectors - self.low, self.high - vectors):
-            order = np.argsort(-impact, axis=0, kind="stable")
-            self.ids.append(order.T.copy())
-            self.impacts.append(np.take_along_axis(impact, order, axis=0).T.astype(float))
-            # The first posting of a segment has the largest impact in it.
-            self.most.append(self.impacts[-1][:, self.bounds[:-1]])
-
-    def search(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Rows of a superset of the k best candidates, ties at the k-th score included."""
-        n, dims = self.vectors.shape
+        impact = np.concatenate([vectors - vectors.min(axis=0), vectors.max(axis=0) - vectors], axis=1).T.astype(float)
+        level = np.minimum(impact * (SEGMENTS / max(impact.max(), 1.0)), SEGMENTS - 1).astype(np.int8)
+        self.segments = [np.where(level == s, impact, 0.0) for s in reversed(range(SEGMENTS))]
+        # The largest impact of each list that is still unread after a segment.
+        self.unread = [np.where(level < s, impact, 0.0).max(axis=1) for s in reversed(range(SEGMENTS))]
+
+    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """(query, candidate) rows of a superset of each query's k best, ties at the k-th score included."""
+        n = len(self.vectors)
         if n <= k:
-            return np.arange(n)
-        weight, side = np.abs(query).astype(float), (query < 0).astype(int)
-        most = weight[:, None] * np.where(side[:, None] == 0, *self.most)
-        order = np.argsort(-most, axis=None, kind="stable")
-        scores, reached = np.zeros(n), np.zeros(dims, int)
-        for part in np.array_split(order, _ROUNDS):
-            dim, segment = np.divmod(part, _SEGMENTS)
-            for d, a, b in zip(dim.tolist(), self.bounds[segment].tolist(), self.bounds[segment + 1].tolist()):
-                # A candidate has one posting in each dimension, so no id repeats within a segment.
-                scores[self.ids[side[d]][d, a:b]] += weight[d] * self.impacts[side[d]][d, a:b]
-            np.maximum.at(reached, dim, segment + 1)
-            open_dims = reached < _SEGMENTS
-            still = most[open_dims, reached[open_dims]].sum()
-            possible = np.flatnonzero(scores + still >= np.partition(scores, n - k)[n - k])
-            if len(possible) <= 8 * k:
+            return np.divmod(np.arange(len(queries) * n), n)
+        weight = np.concatenate([np.maximum(queries, 0), np.maximum(-queries, 0)], axis=1).astype(float)
+        scores, waiting, found = np.zeros((len(queries), n)), np.arange(len(queries)), []
+        groups = np.linspace(0, n, k + 1).astype(int)[:-1]
+        for segment, unread in zip(self.segments, self.unread):
+            scores += weight @ segment
+            # k candidates reach the smallest of k groups' best scores, so no member of the top k lies below it.
+            reached = np.maximum.reduceat(scores, groups, axis=1).min(axis=1)
+            possible = scores >= (reached - weight @ unread)[:, None]
+            proven = possible.sum(axis=1) <= ENOUGH * k if unread.any() else np.ones(len(waiting), bool)
+            query, candidate = np.nonzero(possible[proven])
+            found.append((waiting[proven][query], candidate))
+            if proven.any():
+                scores, weight, waiting = scores[~proven], weight[~proven], waiting[~proven]
+            if not len(waiting):
                 break
-        return possible
+        return tuple(map(np.concatenate, zip(*found)))
 
 
 def _search_block(k: int):
     def run(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [np.zeros((0, 3), np.int64)]
         if len(queries) and len(candidates):
             ids = candidates["id"].to_numpy()
             index = ImpactIndex(np.stack(candidates["vector"].to_list()).astype(np.int64))
-            for own, query in zip(queries["id"], queries["vector"]):
-                # One more than k, as the query's own row may be among them.
-                at = index.search(query, k + int((ids == own).sum()))
-                at = at[ids[at] != own]
-                score = index.vectors[at] @ query.astype(np.int64)
-                best = np.lexsort((ids[at], -score))[:k]
-                found += [(own, ids[at[b]], score[b]) for b in best]
-        return pd.DataFrame(found, columns=["query_id", "id", "score"]).astype("int64")
+            # The query's own row may be among the best, more than once if ids repeat.
+            own_rows = int(np.unique(ids, return_counts=True)[1].max())
+            asked, wanted = queries["id"].to_numpy(), np.stack(queries["vector"].to_list()).astype(np.int64)
+            for at in range(0, len(asked), QUERIES_AT_ONCE):
+                own, part = asked[at : at + QUERIES_AT_ONCE], wanted[at : at + QUERIES_AT_ONCE]
+                query, candidate = index.search(part, k + own_rows)
+                others = ids[candidate] != own[query]
+                query, candidate = query[others], candidate[others]
+                score = np.einsum("ij,ij->i", part[query], index.vectors[candidate])
+                order = np.lexsort((ids[candidate], -score, query))
+                query, candidate, score = query[order], candidate[order], score[order]
+                best = np.arange(len(query)) - np.searchsorted(query, query) < k
+                found.append(np.stack([own[query], ids[candidate], score], axis=1)[best])
+        return pd.DataFrame(np.concatenate(found), columns=["query_id", "id", "score"])
 
     return run
 
