@@ -79,7 +79,11 @@ def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _cell_frame(out)
 
 
-def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _header_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return _rows(batches, with_data=False)
+
+
+def _rows(batches: Iterator[pd.DataFrame], with_data: bool = True) -> Iterator[pd.DataFrame]:
     """Header row then data rows of each workbook, flushed every FLUSH_ROWS rows."""
     def empty():
         return {"fetch_id": [], "row_num": [], "cells": []}
@@ -94,7 +98,7 @@ def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             out["fetch_id"].append(fetch_id)
             out["row_num"].append(HEADER_ROW)
             out["cells"].append(headers)
-            for row_num, cells in rows:
+            for row_num, cells in rows if with_data else []:
                 out["fetch_id"].append(fetch_id)
                 out["row_num"].append(row_num)
                 out["cells"].append(cells)
@@ -111,10 +115,10 @@ def sheet_cells(bodies: DataFrame) -> DataFrame:
     return bodies.select("fetch_id", "body").mapInPandas(_cells, CELL_SCHEMA)
 
 
-def sheet_rows(bodies: DataFrame) -> DataFrame:
-    """fetch_id, row_num, cells; row 1 holds the header names, later rows the data."""
+def sheet_rows(bodies: DataFrame, with_data: bool = True) -> DataFrame:
+    """fetch_id, row_num, cells; row 1 holds the header names, later rows the data (left out on request)."""
     ship_package(bodies.sparkSession)
-    return bodies.select("fetch_id", "body").mapInPandas(_rows, ROW_SCHEMA)
+    return bodies.select("fetch_id", "body").mapInPandas(_rows if with_data else _header_rows, ROW_SCHEMA)
 
 
 def header_names(rows: DataFrame) -> DataFrame:
@@ -207,14 +211,23 @@ def union_by_name(rows: DataFrame, names: DataFrame, books: DataFrame) -> DataFr
 
     Columns: portal_id, type, year, fetch_id, row_num, then one column per
     normalized name found in any header (sorted); absent columns are null.
-    A name shared by several headers of one workbook takes the first.  The
-    set of names is collected to the driver: it is bounded by the header
+    A name shared by several headers of one workbook takes the first, and a
+    header named like one of the leading columns gets the prefix ``sheet_``.
+    ``fetch_id`` is the response that a workbook came with.  The set of names is collected to the driver: it is bounded by the header
     vocabulary, not by the data.
     """
     first = names.groupBy("fetch_id", "name").agg(F.min("col_pos").alias("col_pos"))
     vocab = sorted(r.name for r in first.select("name").distinct().collect() if r.name is not None)
     posmap = first.groupBy("fetch_id").agg(F.map_from_entries(F.collect_list(F.struct("name", "col_pos"))).alias("posmap"))
-    meta = books.select("fetch_id", "portal_id", "type", "year").join(posmap, "fetch_id")
+    lead = ["portal_id", "type", "year", "fetch_id", "row_num"]
+    labels = {}
+    for name in vocab:
+        label = name
+        while label in lead or (label != name and label in vocab):
+            label = f"sheet_{label}"
+        labels[label] = name
+    response = F.col("response_id" if "response_id" in books.columns else "fetch_id").alias("response")
+    meta = books.select("fetch_id", "portal_id", "type", "year", response).join(posmap, "fetch_id")
     data = rows.where(F.col("row_num") > HEADER_ROW).join(broadcast_within(meta), "fetch_id", "inner")
-    cols = [F.try_element_at("cells", F.element_at("posmap", F.lit(n)) + 1).alias(n) for n in vocab]
-    return data.select("portal_id", "type", "year", "fetch_id", "row_num", *cols)
+    cols = [F.try_element_at("cells", F.element_at("posmap", F.lit(labels[label])) + 1).alias(label) for label in sorted(labels)]
+    return data.drop("fetch_id").withColumnRenamed("response", "fetch_id").select(*lead, *cols)

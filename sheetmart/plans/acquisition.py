@@ -20,6 +20,7 @@ write when anything did not validate.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,8 +79,23 @@ class StrictRunError(RuntimeError):
 # Inputs.
 
 
-def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+@dataclass(frozen=True)
+class Snapshot:
+    """The tables of a folder as they stood at a moment: nothing that was fetched from then on.
+
+    Every job here takes a snapshot in place of a folder.  ``before`` is a
+    timestamp text with its time zone, such as '2026-01-01T00:00:00Z'.
+    """
+
+    data_dir: str
+    before: str
+
+
+def _read(spark: SparkSession, data_dir: str | Snapshot, name: str) -> DataFrame:
+    if not isinstance(data_dir, Snapshot):
+        return spark.read.parquet(table_path(data_dir, name))
+    table = spark.read.parquet(table_path(data_dir.data_dir, name))
+    return table.where(F.col("fetched_at") < F.lit(data_dir.before).cast("timestamp")) if "fetched_at" in table.columns else table
 
 
 def portal_pages(spark, data_dir):
@@ -164,19 +180,27 @@ def choose_urls(spark: SparkSession, data_dir: str, years: Iterable[int] = DEFAU
 # Acquisition.
 
 
-def _outcomes(spark, data_dir, chosen: DataFrame) -> DataFrame:
-    """Outcomes of every chosen and backup URL; ``chosen`` is a written table,
-    so its count is cheap and bounds the URLs at two per request."""
-    urls = chosen.select("url").unionByName(chosen.select(F.col("fallback_url").alias("url")))
-    return A.url_outcomes(file_responses(spark, data_dir), urls, max_urls=2 * chosen.count())
+def _outcomes(spark, data_dir, chosen: DataFrame, retry: bool) -> DataFrame:
+    """Outcomes of every chosen URL and, with ``retry``, of the backups for discovered URLs that failed.
+
+    ``chosen`` is a written table, so its count is cheap; it bounds the URLs of either pass.
+    """
+    fetches, requests = file_responses(spark, data_dir), chosen.count()
+    first = materialize(A.url_outcomes(fetches, chosen, requests), run_folder(spark, "outcomes"))
+    if not retry:
+        return first
+    failed = first.where(F.col("status") != "validated").select("url")
+    again = chosen.where((F.col("source") == "discovered") & F.col("fallback_url").isNotNull()).join(failed, "url", "left_semi")
+    backups = again.select(F.col("fallback_url").alias("url")).join(first.select("url"), "url", "left_anti")
+    backups = materialize(backups.distinct(), run_folder(spark, "backups"))
+    return first.unionByName(materialize(A.url_outcomes(fetches, backups, requests), run_folder(spark, "outcomes")))
 
 
 def manifest_records(spark: SparkSession, data_dir: str, years: Iterable[int] = DEFAULT_YEARS,
                      retry: bool = True) -> DataFrame:
     """Manifest records (with fetch_id), materialized once under the shared folder."""
     chosen = materialize(chosen_urls(spark, data_dir, years), run_folder(spark, "chosen"))
-    outcomes = materialize(_outcomes(spark, data_dir, chosen), run_folder(spark, "outcomes"))
-    records = A.manifest_records(chosen, outcomes, retry=retry)
+    records = A.manifest_records(chosen, _outcomes(spark, data_dir, chosen, retry), retry=retry)
     return materialize(records, run_folder(spark, "records"))
 
 
@@ -184,7 +208,7 @@ def fetch_files(spark: SparkSession, data_dir: str, raw_zone: str | None = None,
                 years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
     """portal_id, type, year, url, fetch_id, dest, ok; ok bodies stored at dest in the raw zone."""
     chosen = materialize(chosen_urls(spark, data_dir, years), run_folder(spark, "chosen"))
-    fetched = materialize(A.fetch_files(chosen, _outcomes(spark, data_dir, chosen)), run_folder(spark, "fetched"))
+    fetched = materialize(A.fetch_files(chosen, _outcomes(spark, data_dir, chosen, retry=False)), run_folder(spark, "fetched"))
     ok = fetched.where("ok").select("fetch_id", "dest")
     bodies = file_responses(spark, data_dir).select("fetch_id", "body").join(broadcast_within(ok), "fetch_id")
     RZ.store_bodies(bodies, raw_zone or run_folder(spark, "raw")).write.format("noop").mode("overwrite").save()
@@ -244,8 +268,7 @@ def read_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """fetch_id, col_pos, header, name of every valid workbook's header."""
-    rows = W.sheet_rows(_valid_bodies(spark, data_dir)).where(F.col("row_num") == W.HEADER_ROW)
-    return W.header_names(rows)
+    return W.header_names(W.sheet_rows(_valid_bodies(spark, data_dir), with_data=False))
 
 
 def header_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,9 +280,10 @@ def _validated_books(records: DataFrame) -> DataFrame:
     return records.where(F.col("status") == "validated").select("fetch_id", *K.REQUEST_KEY, "path")
 
 
-def parsed_workbooks(spark: SparkSession, bodies: DataFrame, books: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def parsed_workbooks(spark: SparkSession, bodies: DataFrame, books: DataFrame,
+                     with_data: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(rows, names, mapping) of the given workbooks; rows are parsed once and stored."""
-    rows = materialize(W.sheet_rows(bodies), run_folder(spark, "sheet-rows"))
+    rows = materialize(W.sheet_rows(bodies, with_data), run_folder(spark, "sheet-rows"))
     names = W.header_names(rows)
     mapping = W.column_mapping(names, books)
     return rows, names, mapping
@@ -283,7 +307,7 @@ def staged_workbook_lines(rows, mapping, books, years=DEFAULT_YEARS, needle=CITY
     return kept, quarantine(lines)
 
 
-def _books_and_bodies_from_fetches(spark, data_dir, records):
+def books_and_bodies(spark, data_dir, records):
     """Validated requests and their bodies, under an id per request: several requests may share one response."""
     books = _validated_books(records).withColumn("response_id", F.col("fetch_id")).withColumn("fetch_id", F.xxhash64("path"))
     responses = file_responses(spark, data_dir).select(F.col("fetch_id").alias("response_id"), "body")
@@ -297,7 +321,7 @@ def stage_workbooks(spark: SparkSession, data_dir: str, out: str | None = None)
     Skipped workbooks and left-out lines are written under ``out``.
     """
     out = out or run_folder(spark, "stage-workbooks")
-    books, bodies = _books_and_bodies_from_fetches(spark, data_dir, manifest_records(spark, data_dir))
+    books, bodies = books_and_bodies(spark, data_dir, manifest_records(spark, data_dir))
     rows, _, mapping = parsed_workbooks(spark, bodies, books)
     mapping = materialize(mapping, run_folder(spark, "mapping"))
     skipped_workbooks(mapping, books).write.mode("append").parquet(f"{out}/skipped")
@@ -312,16 +336,15 @@ def stage_workbooks(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """portal_id, type, year, fetch_id, problem of validated workbooks that cannot be staged."""
-    books, bodies = _books_and_bodies_from_fetches(spark, data_dir, manifest_records(spark, data_dir))
-    _, _, mapping = parsed_workbooks(spark, bodies, books)
+    books, bodies = books_and_bodies(spark, data_dir, manifest_records(spark, data_dir))
+    _, _, mapping = parsed_workbooks(spark, bodies, books, with_data=False)
     return skipped_workbooks(mapping, books)
 
 
 def union_datasets(spark: SparkSession, data_dir: str, dataset_type: str = "matriculados") -> DataFrame:
     """All validated workbooks of one type stacked by normalized column name."""
-    books, bodies = _books_and_bodies_from_fetches(spark, data_dir, manifest_records(spark, data_dir))
-    books = books.where(F.col("type") == dataset_type)
-    bodies = bodies.join(books.select("fetch_id"), "fetch_id", "left_semi")
+    records = manifest_records(spark, data_dir).where(F.col("type") == dataset_type)
+    books, bodies = books_and_bodies(spark, data_dir, records)
     rows, names, _ = parsed_workbooks(spark, bodies, books)
     return W.union_by_name(rows, names, books)
 
@@ -363,9 +386,7 @@ def build_from_zone(spark: SparkSession, records: DataFrame, raw_zone: str,
     sizes = books.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("fetch_id").alias("ids")).first()
     if sizes.ids != sizes.n:
         raise RuntimeError("two raw-zone paths share a 64-bit hash; rename the raw zone files")
-    stored = RZ.read_stored(spark, raw_zone)
-    bodies = stored.join(broadcast_within(books.select("path", "fetch_id"), rows=sizes.n), "path",
-                         "inner").select("fetch_id", "body")
+    bodies = RZ.read_stored(books, raw_zone, sizes.n)
     rows, _, mapping = parsed_workbooks(spark, bodies, books)
     mapping = materialize(mapping, f"{out}/mapping")
     skipped = materialize(skipped_workbooks(mapping, books), f"{out}/skipped")

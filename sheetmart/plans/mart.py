@@ -430,7 +430,8 @@ def refresh(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS, on_empty: s
 
 
 def refresh_rerun(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Refresh twice over the same input; the fact table ends with one copy."""
+    """Refresh after a run that stopped between staging and facts, then once more; one copy of the facts remains."""
+    load_staging(spark, data_dir, warehouse=warehouse)
     refresh(spark, data_dir, warehouse=warehouse)
     refresh(spark, data_dir, warehouse=warehouse)
     return spark.table(FACT_TABLE)

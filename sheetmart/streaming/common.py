@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sheetmart.session import hadoop_path
-from sheetmart.sources.rawzone import _filesystem
+from sheetmart.sources.rawzone import _filesystem, qualified
 
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema: StructType,
@@ -41,9 +41,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
-def committed_batches(root: str) -> dict[int, str]:
+def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
     """batch id -> folder of one committed attempt, for every committed batch under ``root``."""
-    filesystem, base = _filesystem(root)
+    filesystem, base = _filesystem(qualified(spark, root))
     out: dict[int, str] = {}
     for batch in filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
         if batch.type != pafs.FileType.Directory or not batch.base_name.startswith("batch_id="):

@@ -42,10 +42,10 @@ QUARANTINE_DDL = "source_table string, source_path string, row_num int, reason s
 
 def staged_so_far(spark: SparkSession, staged_root: str) -> DataFrame:
     """Student staging columns over every committed batch so far."""
-    return students_view(read_batches(spark, list(committed_batches(staged_root).values()), STAGED_DDL))
+    return students_view(read_batches(spark, list(committed_batches(spark, staged_root).values()), STAGED_DDL))
 
 
 def quarantined_so_far(spark: SparkSession, out: str) -> DataFrame:
     """Left-out lines over every committed batch so far."""
     root = f"{out.rstrip('/')}/quarantine"
-    return read_batches(spark, list(committed_batches(root).values()), QUARANTINE_DDL)
+    return read_batches(spark, list(committed_batches(spark, root).values()), QUARANTINE_DDL)

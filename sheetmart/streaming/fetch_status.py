@@ -66,6 +66,6 @@ def track_fetch_status(spark: SparkSession, source: str, pattern: str, out: str,
 
 def current_table(spark: SparkSession, results: str) -> DataFrame:
     """The maximum per URL over every committed batch of changes."""
-    paths = list(committed_batches(results).values())
+    paths = list(committed_batches(spark, results).values())
     deltas = read_batches(spark, paths, "url string, fetch_id bigint, fetched_at timestamp, outcome string")
     return latest_outcomes(deltas)
