@@ -143,6 +143,18 @@ def test_licences_match_by_lines_and_paragraphs(spark, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+def test_licences_are_found_inside_longer_passages(spark):
+    mit = [" ".join(t.split()) for t in licenses.TEMPLATES["MIT"][2:]]
+    commented = "\n#\n".join("# " + t.replace(", ", ",\n# ") for t in mit)
+    rows = [
+        (1, "Free to use. Licensed under the MIT License. See the docs. Parts are licensed under the Apache License, Version 2.0."),
+        (2, f"Copyright 2020 {' '.join(mit)} The end."), (3, "import os\n" + commented + "\nx = 1"),
+    ]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [(1, "Apache-2.0"), (1, "MIT"), (2, "MIT"), (2, "MIT"), (3, "MIT"), (3, "MIT")]
+    assert "licensed under the mit license" in {r["passage"] for r in found}
+
+
 def test_mix_comes_near_its_targets_and_repeats_three_times_at_most(spark, empty):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 30 == 0, "rare").when(F.col("id") % 3 > 0, "big").alias("source"))
     weights = spark.createDataFrame([("big", 1.0), ("rare", 5.0), (None, 2.0)], "source string, weight double")
