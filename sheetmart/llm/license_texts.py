@@ -49,10 +49,48 @@ TEMPLATES: dict[str, list[str]] = {
         Public License as published by the Free Software Foundation; either version 2 of the License, or (at your
         option) any later version.""",
     ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+        your option) any later version.""",
+    ],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at
+        your option) any later version.""",
+    ],
+    "LGPL-2.0": [
+        """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library
+        General Public License as published by the Free Software Foundation; either version 2 of the License, or (at
+        your option) any later version.""",
+    ],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero
+        General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+        your option) any later version.""",
+    ],
     "MPL-2.0": [
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
         not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
     ],
+    "EPL-2.0": [
+        """This program and the accompanying materials are made available under the terms of the Eclipse Public License
+        2.0 which is available at https://www.eclipse.org/legal/epl-2.0/""",
+        "Licensed under the Eclipse Public License 2.0.",
+    ],
+    "EPL-1.0": [
+        """This program and the accompanying materials are made available under the terms of the Eclipse Public License
+        v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html""",
+    ],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0.",
+        "This work is licensed under a Creative Commons CC0 1.0 Universal License.",
+        """To the extent possible under law, the author has waived all copyright and related or neighboring rights to
+        this work.""",
+    ],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "CC-BY-4.0": [
         "Licensed under CC BY 4.0.",

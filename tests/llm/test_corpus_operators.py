@@ -155,6 +155,18 @@ def test_licences_are_found_inside_longer_passages(spark):
     assert "licensed under the mit license" in {r["passage"] for r in found}
 
 
+def test_licences_that_differ_by_a_word_are_told_apart(spark):
+    gpl = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    lgpl = gpl.replace("program", "library").replace(":", ";").replace("Foundation,", "Foundation;")
+    texts = {
+        "GPL-3.0": gpl.format("", "3"), "AGPL-3.0": gpl.format("Affero ", "3"), "LGPL-3.0": gpl.format("Lesser ", "3"),
+        "GPL-2.0": gpl.format("", "2"), "LGPL-2.1": lgpl.format("Lesser ", "2.1"), "LGPL-2.0": lgpl.format("Library ", "2"),
+        "CC0-1.0": "Licensed under CC0 1.0.", "EPL-2.0": "Licensed under the Eclipse Public License 2.0.",
+    }
+    found = licenses.find_licenses(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == sorted((name, name) for name in texts)
+
+
 def test_mix_comes_near_its_targets_and_repeats_three_times_at_most(spark, empty):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 30 == 0, "rare").when(F.col("id") % 3 > 0, "big").alias("source"))
     weights = spark.createDataFrame([("big", 1.0), ("rare", 5.0), (None, 2.0)], "source string, weight double")
