@@ -1,7 +1,7 @@
 """Corpus-wide line deduplication, exact and within one edited word.
 
-Two lines are near-duplicates when inserting, deleting or replacing one word
-turns one into the other.  Such lines share a *deletion variant*: the line
+Two longer lines are near-duplicates when inserting, deleting or replacing one
+word turns one into the other; short lines are compared for equality only.  Such lines share a *deletion variant*: the line
 with one word left out.  Every line that may have a partner emits the hashes of
 its variants; equal variants meet in one shuffle, the word edit distance is
 verified, and the earliest line stays.
@@ -28,8 +28,10 @@ from xxhash import xxh64_intdigest
 from sheetmart.llm.mixing import word_count
 from sheetmart.session import broadcast_within, materialize, run_folder, ship_package
 
-#: Lines with fewer words are left alone: short lines repeat by chance.
-MIN_WORDS = 8
+#: Lines with fewer words are left alone: brackets, headings and short answers recur in clean text.
+MIN_WORDS = 3
+#: Lines with fewer words are removed only if an equal line comes earlier: one edited word changes what they say.
+NEAR_MIN_WORDS = 8
 _BASE, _BASE2 = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _CHUNK_WORDS = 1 << 18
 
@@ -81,14 +83,16 @@ def _line_keys(lines: list[list[bytes]]) -> list[np.ndarray]:
 _KEYS = ["whole", "check", "half0", "half1", "half2", "half3"]
 
 
-def _read_lines(min_words: int):
+def _read_lines(min_words: int, near_min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, numbers, lines, held = [], [], [], 0
 
             def flush():
                 columns = [batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)), pa.array(numbers, pa.int32())]
-                columns += [pa.array(k) for k in _line_keys(lines)]
+                whole, check, *halves = _line_keys(lines)
+                short = np.array([len(line) < near_min_words for line in lines])
+                columns += [pa.array(whole), pa.array(check), *(pa.array(half, mask=short) for half in halves)]
                 return pa.RecordBatch.from_arrays(columns, names=["id", "text_key", "line", *_KEYS])
 
             for row, text in enumerate(batch.column(2)):
@@ -139,7 +143,7 @@ def _verified(a: pa.Array, b: pa.Array) -> pa.Array:
 def _near_links(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """(whole, keeper): for each distinct line with an earlier near-duplicate, the earliest one's place."""
     spark = docs.sparkSession
-    halves = distinct.select("whole", F.explode(F.array(*_KEYS[2:])).alias("half"))
+    halves = distinct.where("half0 IS NOT NULL").select("whole", F.explode(F.array(*_KEYS[2:])).alias("half"))
     shared = halves.groupBy("half").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a != b")
     paired = halves.join(shared, "half", "left_semi").select("whole").distinct()
     wanted = distinct.join(paired, "whole").select("whole", "place")
@@ -171,12 +175,15 @@ def _near_links(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     return pairs.where(_verified("a", "b")).groupBy("whole").agg(F.min("partner").alias("keeper"))
 
 
-def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+def duplicate_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS, near_min_words: int = NEAR_MIN_WORDS
+) -> DataFrame:
     """One row per line to remove: id, text_key, line (from 0), keeper_id, keeper_line, exact (boolean).
 
     Lines are compared as sequences of words, in the order of id (null last),
-    text and line number.  A line goes when an equal line or one within one
-    edited word comes earlier.  ``text_key`` is ``xxhash64`` of the text: rows
+    text and line number.  A line of at least ``min_words`` words goes when an
+    equal line comes earlier, or one within one edited word if both have at
+    least ``near_min_words``.  ``text_key`` is ``xxhash64`` of the text: rows
     that repeat an id and text are one document, whose lines keep each other.
     """
     spark = docs.sparkSession
@@ -184,7 +191,7 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, text_key bigint, line int, " + ", ".join(f"{k} bigint" for k in _KEYS)
-    lines = materialize(texts.mapInArrow(_read_lines(min_words), schema), run_folder(spark, "lines"))
+    lines = materialize(texts.mapInArrow(_read_lines(min_words, near_min_words), schema), run_folder(spark, "lines"))
     lines = lines.withColumn("place", F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key", "line"))
     distinct = lines.groupBy("whole", "check").agg(
         F.min("place").alias("place"), F.max("place").alias("last"), *[F.first(k).alias(k) for k in _KEYS[2:]]
@@ -201,12 +208,14 @@ def duplicate_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
-def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS, near_min_words: int = NEAR_MIN_WORDS
+) -> DataFrame:
     """``docs`` with duplicate lines cut from the text, and ``removed_lines``, what was cut and why.
 
     A document whose every line goes keeps an empty text; null texts stay null.
     """
-    gone = duplicate_lines(docs, id_col, text_col, min_words)
+    gone = duplicate_lines(docs, id_col, text_col, min_words, near_min_words)
     per_doc = gone.groupBy(F.col(id_col).alias("_id"), F.col("text_key").alias("_key")).agg(
         F.array_sort(F.collect_set(F.struct("line", "keeper_id", "keeper_line", "exact"))).alias("removed_lines")
     )

@@ -33,7 +33,10 @@ def tokenizer_path() -> str:
 
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier line repeats, exactly or within one edited word."""
+    """Every document without lines that repeat an earlier one, exactly or, from eight words on, within one edited word.
+
+    Lines of one or two words stay: brackets, headings and short answers recur in clean text.
+    """
     docs = line_dedup.dedup_lines(_table(spark, data_dir, "documents"))
     return docs.select("doc_id", "text", F.coalesce(F.size("removed_lines"), F.lit(0)).alias("n_removed"), "removed_lines")
 

@@ -61,6 +61,14 @@ def test_line_dedup_finds_every_edit_of_one_word(spark):
     assert far.count() == 0
 
 
+def test_line_dedup_removes_short_lines_only_if_equal(spark):
+    lines = ["Released under the MIT License.", "All rights reserved.", "return x", "}"]
+    near = ["Released under the BSD License.", "Some rights reserved."]
+    rows = [(1, "\n".join(lines)), (2, "\n".join([*near, *lines]))]
+    kept = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert kept == {1: rows[0][1], 2: "\n".join([*near, *lines[2:]])}
+
+
 def test_simhash_groups_equal_brute_force(spark, docs, empty):
     base = random.Random(3).getrandbits(63)
     prints = [0, base, base ^ 1, base ^ 7, base ^ (1 << 62) ^ 1, base ^ 0b11111000]
