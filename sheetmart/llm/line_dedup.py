@@ -1,10 +1,11 @@
 """Corpus-wide line deduplication, exact and within one edited word.
 
 Two longer lines are near-duplicates when inserting, deleting or replacing one
-word turns one into the other; short lines are compared for equality only.  Such lines share a *deletion variant*: the line
-with one word left out.  Every line that may have a partner emits the hashes of
-its variants; equal variants meet in one shuffle, the word edit distance is
-verified, and the earliest line stays.
+word turns one into the other; short lines are compared for equality only.
+Near-duplicates share a *deletion variant*: the line with one word left out.
+Every line that may have a partner emits the hashes of its variants; equal
+variants meet in one shuffle, the word edit distance is verified, and the
+earliest line stays.
 
 Most lines have no partner at all.  One edited word leaves either the first or
 the second half of a line untouched, so only lines that share a hashed half
