@@ -20,7 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, BooleanType, LongType
@@ -141,12 +141,22 @@ def _verified(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([within_one_word(x.as_py().encode().split(), y.as_py().encode().split()) for x, y in zip(a, b)], pa.bool_())
 
 
+def _join_small(rows: DataFrame, groups: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` joined with one row per group, so that a group of any size is spread over many tasks.
+
+    The groups are written first: read back, they are broadcast or shuffled
+    anew, and Spark splits a large group only if both sides were shuffled for the join.
+    """
+    groups = materialize(groups, run_folder(rows.sparkSession, name))
+    return rows.join(groups, key)
+
+
 def _near_links(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """(whole, keeper): for each distinct line with an earlier near-duplicate, the earliest one's place."""
     spark = docs.sparkSession
     halves = distinct.where("half0 IS NOT NULL").select("whole", F.explode(F.array(*_KEYS[2:])).alias("half"))
     shared = halves.groupBy("half").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a != b")
-    paired = halves.join(shared, "half", "left_semi").select("whole").distinct()
+    paired = _join_small(halves, shared.select("half"), "half", "shared-halves").select("whole").distinct()
     wanted = distinct.join(paired, "whole").select("whole", "place")
     wanted = materialize(wanted, run_folder(spark, "paired-lines"))
     # Each wanted line is read from the document that holds it first.
@@ -163,14 +173,13 @@ def _near_links(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     emitted = found.select("whole", "place", "n", F.posexplode(_variants("text")).alias("at", "variant"))
     # 0: the line itself; 1: a word left out; 2: the same with the word's place, where replaced words meet.
     kind = F.when(F.col("at") == 0, 0).when(F.col("at") <= F.col("n"), 1).otherwise(2)
-    meet = Window.partitionBy("variant")
     emitted = emitted.select("whole", "place", "variant", kind.alias("kind"))
-    partner = (
-        F.when(F.col("kind") == 2, F.min("place").over(meet))
-        .when(F.col("kind") == 1, F.min(F.when(F.col("kind") == 0, F.col("place"))).over(meet))
-        .otherwise(F.min(F.when(F.col("kind") == 1, F.col("place"))).over(meet))
-    )
-    links = emitted.withColumn("partner", partner).where("partner < place").select("whole", "partner").distinct()
+    first = [F.min(F.when(F.col("kind") == k, F.col("place"))).alias(f"first{k}") for k in range(3)]
+    met = emitted.groupBy("variant").agg(*first, F.count("*").alias("lines"))
+    met = met.where("first2 IS NOT NULL AND lines > 1 OR first0 IS NOT NULL AND first1 IS NOT NULL").drop("lines")
+    partner = F.when(F.col("kind") == 2, F.col("first2")).when(F.col("kind") == 1, F.col("first0")).otherwise(F.col("first1"))
+    links = _join_small(emitted, met, "variant", "met-variants").withColumn("partner", partner)
+    links = links.where("partner < place").select("whole", "partner").distinct()
     late = links.join(found.select("whole", F.col("text").alias("a")), "whole")
     pairs = late.join(found.select(F.col("place").alias("partner"), F.col("text").alias("b")), "partner")
     return pairs.where(_verified("a", "b")).groupBy("whole").agg(F.min("partner").alias("keeper"))

@@ -61,6 +61,16 @@ def test_line_dedup_finds_every_edit_of_one_word(spark):
     assert far.count() == 0
 
 
+def test_line_dedup_compares_lines_of_one_template_without_gathering_them(spark, capsys):
+    head, tail = sentence(12, 6), sentence(13, 6)
+    rows = [(i, f"{head} name{i} {tail}") for i in range(500)]
+    gone = line_dedup.duplicate_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {(r["doc_id"], r["keeper_id"]) for r in gone.collect()} == {(i, 0) for i in range(1, 500)}
+    gone.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Window" not in plan  # a window would hold all of them in one task
+
+
 def test_line_dedup_removes_short_lines_only_if_equal(spark):
     lines = ["Released under the MIT License.", "All rights reserved.", "return x", "}"]
     near = ["Released under the BSD License.", "Some rights reserved."]
