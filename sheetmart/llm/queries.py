@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StringType
 
-from sheetmart.llm import bpe, embedding_dedup, licenses, line_dedup, mixing, secrets, shards, simhash, topk, toxicity
+from sheetmart.llm import (
+    bpe, collocations, embedding_dedup, importance, language_id, licenses, line_dedup, mixing, secrets, shards, simhash, topk, toxicity,
+)
 from sheetmart.operators.ordering import with_row_positions
 
 SHARDS = 24
@@ -125,3 +127,22 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _table(spark, data_dir, "labels").where(~held_out)
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score_from_labels(docs, labels).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words in each language of the documents."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight by likeness to the benchmark texts, and the rank of the tenth that is drawn."""
+    return importance.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), percent=10)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learnt from the languages given for four fifths of them."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language_id.train(docs.where(~held_out), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_id.identify(spark, F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
