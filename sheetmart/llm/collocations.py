@@ -9,13 +9,13 @@ partitioned vertically by word prefixes:
 2. Every position of a text gives one suffix of at most ``max_words`` words,
    sent to the group of its prefix.  Phrases do not reach across punctuation or
    line ends, nor over words rarer than ``min_count``, so suffixes end there.
-3. Each group is sorted by Spark, which spills to disk if it must, and read
-   once: neighbouring suffixes share their first words, and the total of the
-   leaves below a shared start is that phrase's count.  One open path is all
-   that a task keeps of its subtree.
+3. One task sorts a group's suffixes by their words.  Suffixes with the same
+   first words then stand together, and the total of the leaves below a shared
+   start is that phrase's count.
 
-Equal suffixes of a batch travel as one row with a count, so copied documents
-and repeated lines do not fill a group.
+Equal suffixes of a batch travel once, with a count, so copied documents and
+repeated lines do not fill a group.  A group that outgrows its budget all the
+same is built in several subtrees, whose counts are added up.
 """
 
 from __future__ import annotations
@@ -38,16 +38,15 @@ MAX_TASKS = 20_000
 UNKNOWN_LANGUAGE = "und"
 
 _BATCH_BYTES = 4 << 20
-_ROWS_AT_ONCE = 50_000
 _SLOTS = 1 << 16
 _FILTER_BITS = 1 << 25
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _END = b"."  # stands for every break; never part of a word
 _PART = re.compile(rb"(?s).{1,%d}[^%s]*" % (_BATCH_BYTES, re.escape(_BREAKS)))
 _CLEAN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _BREAKS, b"abcdefghijklmnopqrstuvwxyz " + _END * len(_BREAKS))
-# Between words stands the smallest byte, so that sorting keeps suffixes with equal first words together.
-_SORTABLE = bytes.maketrans(b" \x00", b"\x00\t")
-_READABLE = bytes.maketrans(b"\x00\t", b" \x00")
+_CODEC = "zstd"
+_PACKED = "part int, lang string, suffixes int, size int, packed binary"
+_PHRASES = "lang string, phrase string, words int, n bigint"
 
 
 def _batches_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
@@ -67,7 +66,7 @@ def _batches_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[st
 
 def _words(data: bytes) -> tuple[list[bytes], np.ndarray, list[bytes]]:
     """(tokens, number of each token, distinct tokens); number 0 stands for a break."""
-    tokens = data.translate(_CLEAN).replace(_END, b" " + _END + b" ").split()
+    tokens = data.replace(_END, b" " + _END + b" ").split()
     numbers = dict.fromkeys([_END, *tokens])
     distinct = list(numbers)
     numbers.update(zip(distinct, range(len(distinct))))
@@ -76,7 +75,7 @@ def _words(data: bytes) -> tuple[list[bytes], np.ndarray, list[bytes]]:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lang, data in _batches_by_language(batches):
-        _, ids, distinct = _words(data)
+        _, ids, distinct = _words(data.translate(_CLEAN))
         counts = np.bincount(ids, minlength=len(distinct))[1:]
         columns = [pa.repeat(pa.scalar(lang), len(counts)), pa.array(distinct[1:], pa.binary()), pa.array(counts)]
         yield pa.RecordBatch.from_arrays(columns, names=["lang", "word", "n"])
@@ -114,131 +113,100 @@ def prefix_groups(frequent: DataFrame, group_suffixes: int) -> tuple[np.ndarray,
     return np.where(spread > 1, packed[-1] + 1 + np.cumsum(large) - large, packed), spread
 
 
-def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """The slices of ``data`` as binary values."""
-    offsets = np.concatenate([[0], np.cumsum(lengths)])
-    at = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
-    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[at])])
+def _sorted_suffixes(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, max_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(order, words, depth): suffixes in order of their words, and how many first words each shares with the one before.
+
+    ``words`` has one row per place in a suffix, with 0 beyond a suffix's end.
+    """
+    words = np.stack([np.where(lengths > k, ids[np.minimum(starts + k, len(ids) - 1)], 0) for k in range(max_words)])
+    order = np.lexsort(words[::-1])
+    words = words[:, order]
+    same = np.cumprod(words[:, 1:] == words[:, :-1], axis=0).sum(axis=0)
+    return order, words, np.append(np.zeros(min(1, len(order)), int), same)
 
 
-def _suffixes(data: bytes, lang: str, max_words: int, bits: np.ndarray, first: np.ndarray, spread: np.ndarray) -> pa.RecordBatch:
-    """Distinct suffixes of two to ``max_words`` frequent words, with their group and count."""
-    tokens, ids, distinct = _words(data)
+def _suffixes(data: bytes, lang: str, max_words: int, bits: np.ndarray, first: np.ndarray, spread: np.ndarray) -> Iterator[tuple]:
+    """Distinct suffixes of two to ``max_words`` frequent words with their counts, packed by group."""
+    tokens, ids, distinct = _words(data.translate(_CLEAN))
     salt = crc32(lang.encode() + b"\x00")
     place = np.array([crc32(w, salt) for w in distinct], np.int64) % _FILTER_BITS
     frequent = (bits[place >> 3] >> (place & 7)) & 1 == 1
     frequent[0] = False
     at = np.arange(len(ids) + 1)
     stop = np.minimum.accumulate(np.where(np.append(frequent[ids], False), len(ids), at)[::-1])[::-1]
-    length = np.minimum(stop - at, max_words)[:-1]
-    starts = np.flatnonzero(length >= 2)
-    length = length[starts]
-    columns = [np.where(length > k, ids[np.minimum(starts + k, len(ids) - 1)], 0) for k in range(max_words)]
-    order = np.lexsort(columns[::-1])
-    new = np.zeros(len(order), bool)
-    new[:1] = True
-    for c in columns:
-        new[1:] |= c[order][1:] != c[order][:-1]
-    heads = np.flatnonzero(new)
-    chosen = order[heads]
+    lengths = np.minimum(stop - at, max_words)[:-1]
+    starts = np.flatnonzero(lengths >= 2)
+    if not len(starts):
+        return
+    order, _, shared = _sorted_suffixes(ids, starts, lengths[starts], max_words)
+    heads = np.flatnonzero(shared < max_words)
     counts = np.diff(np.append(heads, len(order)))
+    starts = starts[order[heads]]
 
     sums = np.array([crc32(w) for w in distinct], np.int64)
-    slot = sums[ids[starts[chosen]]] >> 16
-    group = first[slot] + sums[ids[starts[chosen] + 1]] % spread[slot]
-    begins = np.concatenate([[0], np.cumsum(np.array([len(w) + 1 for w in distinct], np.int64)[ids])])
-    begin, end = begins[starts[chosen]], begins[starts[chosen] + length[chosen]] - 1
-    stream = np.frombuffer(b" ".join(tokens).translate(_SORTABLE), np.uint8)
-    leaves = _slices(stream, begin, end - begin)
-    return pa.RecordBatch.from_arrays([pa.array(group), pa.repeat(pa.scalar(lang), len(chosen)), leaves, pa.array(counts)], names=["part", "lang", "leaf", "n"])
-
-
-def _shared_bytes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """How many first bytes each value shares with the one before it (0 for the first value)."""
-    lengths = np.diff(offsets)
-    common = np.minimum(lengths[1:], lengths[:-1])
-    ends = np.cumsum(common)
-    row = np.repeat(np.arange(len(common)), common)
-    within = np.arange(len(row)) - np.repeat(ends - common, common)
-    differs = np.flatnonzero(data[offsets[1:-1][row] + within] != data[offsets[:-2][row] + within])
-    shared = common.copy()
-    rows, at = np.unique(row[differs], return_index=True)
-    shared[rows] = within[differs[at]]
-    return np.concatenate([[0], shared])
-
-
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], list[pa.Array], list[pa.Array]]]:
-    """The columns of some tens of thousands of rows at a time."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if batch.num_rows:
-            held.append(batch)
-        if sum(b.num_rows for b in held) >= _ROWS_AT_ONCE:
-            yield tuple([b.column(i) for b in held] for i in range(3))
-            held = []
-    if held:
-        yield tuple([b.column(i) for b in held] for i in range(3))
+    slot = sums[ids[starts]] >> 16
+    group = first[slot] + sums[ids[starts + 1]] % spread[slot]
+    by_group = np.argsort(group, kind="stable")
+    group, starts, counts = group[by_group], starts[by_group], counts[by_group].astype(np.int32)
 
-
-def _subtrees(max_words: int, min_count: int):
-    """Counts of all phrases from suffixes in sorted order, one open node per depth."""
+    # Each suffix is a slice of the joined words; the space after its last word becomes a break.
+    stream = np.frombuffer(b" ".join([*tokens, b""]), np.uint8)
+    begins = np.concatenate([[0], np.cumsum(np.array([len(w) + 1 for w in distinct], np.int64)[ids])])
+    size = begins[starts + lengths[starts]] - begins[starts]
+    ends = np.cumsum(size)
+    text = stream[np.arange(ends[-1]) + np.repeat(begins[starts] - ends + size, size)]
+    text[ends - 1] = _END[0]
+    bounds = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
+    for i, j in zip(bounds[:-1], bounds[1:]):
+        packed = counts[i:j].tobytes() + text[ends[i] - size[i] : ends[j - 1]].tobytes()
+        yield int(group[i]), lang, int(j - i), len(packed), pa.compress(packed, _CODEC, asbytes=True)
+
+
+def _subtree(packed: list[tuple[int, bytes]], max_words: int, min_count: int) -> Iterator[tuple[bytes, int, int]]:
+    """(phrase, words, count) of every node with two words or more, from (suffixes, counts and texts) of one group."""
+    counts = np.concatenate([np.frombuffer(data, np.int32, n) for n, data in packed])
+    _, ids, distinct = _words(b"".join(data[4 * n :] for n, data in packed))
+    ends = np.flatnonzero(ids == 0)
+    starts = np.append(0, ends[:-1] + 1)
+    order, words, shared = _sorted_suffixes(ids, starts, ends - starts, max_words)
+    counts = counts[order].astype(np.int64)
+    for k in range(2, max_words + 1):
+        leaves = np.flatnonzero(words[k - 1])
+        if not len(leaves):
+            break
+        nodes = np.flatnonzero(shared[leaves] < k)
+        totals = np.add.reduceat(counts[leaves], nodes)
+        for i in np.flatnonzero(totals >= min_count):
+            yield b" ".join([distinct[w] for w in words[:k, leaves[nodes[i]]]]), k, int(totals[i])
+
+
+def _count_group(max_words: int, min_count: int, group_suffixes: int):
+    """Phrases of each group of a partition; rows of a group follow one another."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_lang, last_leaf = None, b""
-        open_nodes: dict[int, tuple[str, bytes, int]] = {}
-        for lang_parts, leaf_parts, count_parts in _gathered(batches):
-            # The last suffix seen goes first, to be compared with and not to be counted.
-            langs = pa.concat_arrays([pa.array([last_lang], lang_parts[0].type), *lang_parts])
-            leaves = pa.concat_arrays([pa.array([last_leaf], leaf_parts[0].type), *leaf_parts])
-            counts = np.concatenate([[0], *count_parts])
-            offsets = np.frombuffer(leaves.buffers()[1], np.int32, len(leaves) + 1).astype(np.int64)
-            data = np.frombuffer(leaves.buffers()[2], np.uint8, offsets[-1])
-            codes = langs.dictionary_encode(null_encoding="encode").indices.to_numpy()
-            shared = _shared_bytes(data, offsets)
-            shared[1:][codes[1:] != codes[:-1]] = -1
-            gaps = np.flatnonzero(data == 0)
-            first_gap = np.searchsorted(gaps, offsets)
-            n_gaps = np.diff(first_gap)
-            closed: list[tuple[str, bytes, int]] = []
-            for k in range(2, max_words + 1):
-                rows = np.flatnonzero(n_gaps[1:] >= k - 1) + 1
-                if not len(rows):
-                    continue
-                # Where the first k words of a suffix end: at its next gap, or at its end.
-                deeper = n_gaps[rows] >= k
-                end = offsets[rows + 1] - offsets[rows]
-                end[deeper] = gaps[first_gap[rows[deeper]] + k - 1] - offsets[rows[deeper]]
-                starts = np.flatnonzero(shared[rows] < end)
-                if not len(starts) or starts[0]:  # the first rows belong to the open node
-                    starts = np.append(0, starts)
-                totals = np.add.reduceat(counts[rows], starts)
-
-                def node(i: int) -> tuple[str, bytes]:
-                    row = int(rows[starts[i]])
-                    return langs[row].as_py(), leaves[row].as_py()[: end[starts[i]]]
-
-                if k in open_nodes:
-                    *name, n = open_nodes.pop(k)
-                    if tuple(name) == node(0):
-                        totals[0] += n
-                    elif n >= min_count:
-                        closed.append((*name, n))
-                closed += [(*node(i), int(totals[i])) for i in np.flatnonzero(totals[:-1] >= min_count)]
-                open_nodes[k] = (*node(-1), int(totals[-1]))
-            last_lang, last_leaf = langs[-1].as_py(), leaves[-1].as_py()
-            yield _phrases(closed)
-        yield _phrases([node for node in open_nodes.values() if node[2] >= min_count])
+        held: list[tuple[int, bytes]] = []
+        current, suffixes, split = None, 0, False
+        for batch in batches:
+            for part, lang, n, size, packed in zip(*(batch.column(i).to_pylist() for i in range(4)), batch.column(4)):
+                ends = (part, lang) != current
+                if held and (ends or suffixes > 2 * group_suffixes):
+                    # Parts of a group that is too large give all their counts, however small.
+                    split = split or not ends
+                    yield _phrases(current[1], _subtree(held, max_words, 1 if split else min_count))
+                    held, suffixes, split = [], 0, split and not ends
+                current = part, lang
+                held.append((n, pa.decompress(packed.as_py(), size, _CODEC, asbytes=True)))
+                suffixes += n
+        if held:
+            yield _phrases(current[1], _subtree(held, max_words, 1 if split else min_count))
 
     return run
 
 
-def _phrases(found: list[tuple[str, bytes, int]]) -> pa.RecordBatch:
-    columns = [
-        pa.array([f[0] for f in found], pa.string()),
-        pa.array([f[1].translate(_READABLE).decode("utf-8", "replace") for f in found], pa.string()),
-        pa.array([f[1].count(b"\x00") + 1 for f in found], pa.int32()),
-        pa.array([f[2] for f in found], pa.int64()),
-    ]
+def _phrases(lang: str, nodes: Iterator[tuple[bytes, int, int]]) -> pa.RecordBatch:
+    phrases, words, counts = zip(*nodes) if (nodes := list(nodes)) else ((), (), ())
+    texts = pa.array([p.decode("utf-8", "replace") for p in phrases], pa.string())
+    columns = [pa.array([lang] * len(texts), pa.string()), texts, pa.array(words, pa.int32()), pa.array(counts, pa.int64())]
     return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "n"])
 
 
@@ -262,11 +230,14 @@ def count_phrases(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, data in _batches_by_language(batches):
-            yield _suffixes(data, lang, max_words, *plan.value)
-
-    suffixes = texts.mapInArrow(cut, "part bigint, lang string, leaf binary, n bigint")
-    grouped = suffixes.repartitionById(tasks, (F.col("part") % tasks).cast("int")).sortWithinPartitions("lang", "leaf")
-    longer = grouped.select("lang", "leaf", "n").mapInArrow(_subtrees(max_words, min_count), "lang string, phrase string, words int, n bigint")
+            rows = list(_suffixes(data, lang, max_words, *plan.value))
+            if rows:
+                types = [pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["part", "lang", "suffixes", "size", "packed"])
+
+    grouped = texts.mapInArrow(cut, _PACKED).repartitionById(tasks, F.col("part") % tasks).sortWithinPartitions("part", "lang")
+    counted = grouped.mapInArrow(_count_group(max_words, min_count, group_suffixes), _PHRASES)
+    longer = counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     single = frequent.select("lang", F.col("word").cast("string").alias("phrase"), F.lit(1).alias("words"), "n")
     return materialize(single.unionByName(longer), run_folder(spark, "phrases")), words.groupBy("lang").agg(F.sum("n").alias("total"))
 
