@@ -402,8 +402,7 @@ def build_from_zone(spark: SparkSession, records: DataFrame, raw_zone: str,
             totals = f"{skipped.count()} workbooks in {out}/skipped, {left_out.count()} lines in {out}/quarantine"
             raise StrictRunError(f"strict run stopped before writing tables ({totals}), the first ones: " + "; ".join(problems))
         mart.assert_non_empty(students, teachers)
-    mart.load_staging_frames(students, teachers)
-    return mart.facts_from_staging(spark)
+    return mart.store_refresh(students, teachers)
 
 
 def run_pipeline(spark: SparkSession, data_dir: str, years: Iterable[int] = DEFAULT_YEARS,

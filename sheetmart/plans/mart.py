@@ -396,8 +396,10 @@ def load_staging_frames(
 ) -> DataFrame:
     """Overwrite both staging tables and report the rows each holds."""
     spark = students.sparkSession
-    T.overwrite_table(students, STUDENTS_TABLE, on_empty=on_empty, warehouse=warehouse)
-    T.overwrite_table(teachers, TEACHERS_TABLE, on_empty=on_empty, warehouse=warehouse)
+    new = T.Refresh(spark, warehouse)
+    new.write(STUDENTS_TABLE, students, on_empty)
+    new.write(TEACHERS_TABLE, teachers, on_empty)
+    new.commit()
     s = spark.table(STUDENTS_TABLE).select(F.lit(STUDENTS_TABLE).alias("table_name"))
     t = spark.table(TEACHERS_TABLE).select(F.lit(TEACHERS_TABLE).alias("table_name"))
     names = spark.createDataFrame([(STUDENTS_TABLE,), (TEACHERS_TABLE,)], "table_name string")
@@ -416,17 +418,25 @@ def load_staging(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS, on_emp
     )
 
 
-def facts_from_staging(spark: SparkSession, mode: str = "totals", warehouse: str | None = None) -> DataFrame:
-    """Rebuild the fact table from the staging tables and republish the view."""
-    facts = build_facts(spark.table(STUDENTS_TABLE), spark.table(TEACHERS_TABLE), mode)
-    return store_facts(facts, warehouse)
+def store_refresh(students: DataFrame, teachers: DataFrame, on_empty: str = "replace",
+                  warehouse: str | None = None, others: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Store staging, the facts built from it and ``others`` as one refresh, and return the mart view.
+
+    Readers see all of it or, if the run stops before its end, none of it.
+    """
+    new = T.Refresh(students.sparkSession, warehouse)
+    stored = new.write(STUDENTS_TABLE, students, on_empty), new.write(TEACHERS_TABLE, teachers, on_empty)
+    new.write(FACT_TABLE, build_facts(*stored))
+    for name, rows in (others or {}).items():
+        new.write(name, rows)
+    new.commit()
+    return T.publish_view(students.sparkSession, MART_VIEW, FACT_TABLE)
 
 
 def refresh(spark: SparkSession, data_dir: str, years=DEFAULT_YEARS, on_empty: str = "replace",
             warehouse: str | None = None) -> DataFrame:
-    """One full refresh: staging tables, then facts from them, then the view."""
-    load_staging(spark, data_dir, years, on_empty=on_empty, warehouse=warehouse)
-    return facts_from_staging(spark, warehouse=warehouse)
+    """One full refresh: staging tables, the facts from them and the view, published together."""
+    return store_refresh(staged_students(spark, data_dir, years), staged_teachers(spark, data_dir, years), on_empty, warehouse)
 
 
 def refresh_rerun(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

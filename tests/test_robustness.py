@@ -68,7 +68,7 @@ def test_a_stopped_write_leaves_the_earlier_rows(spark):
         overwrite_table(failing, "refresh_test.numbers")
     assert spark.table("refresh_test.numbers").count() == 1000
     overwrite_table(spark.range(5), "refresh_test.numbers")
-    spark.sql("DROP TABLE refresh_test.numbers")
+    spark.sql("DROP VIEW refresh_test.numbers")
     overwrite_table(spark.range(0), "refresh_test.numbers", on_empty="keep")
     assert spark.table("refresh_test.numbers").count() == 5
 
