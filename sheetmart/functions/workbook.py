@@ -15,10 +15,12 @@ UDFs); one call sees one workbook.
 from __future__ import annotations
 
 import io
+import marshal
 import posixpath
 import re
 import zipfile
 import zlib
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 from xml.etree import ElementTree as ET
 
@@ -38,6 +40,9 @@ MISSING_TEXTS = frozenset([
 DATE_FORMAT_IDS = frozenset([14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47])
 
 EXCEL_EPOCH = datetime(1899, 12, 30)
+# Last row and column of a sheet (ECMA-376 part 1, 18.3.1).
+LAST_ROW, LAST_COLUMN = 1_048_576, 16_384
+_PACK_CELLS = 20_000
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]*)$")
 
 
@@ -124,7 +129,7 @@ def _shared_strings(zf: zipfile.ZipFile, rels: dict[str, tuple[str, str]]) -> li
     name = names[0] if names else "xl/sharedStrings.xml"
     if name not in zf.namelist():
         return []
-    return [_text_of(si) for si in _xml(zf, name).iter(MAIN + "si")]
+    return [_text_of(item) for item in _elements(zf, name, MAIN + "si")]
 
 
 def _is_date_code(code: str) -> bool:
@@ -226,33 +231,85 @@ def unique_headers(values: list) -> list[str]:
     return names
 
 
-def _sheet_rows(zf: zipfile.ZipFile, part: str):
-    """Row elements of a sheet part, parsed incrementally (each row is cleared by the caller)."""
+def _elements(zf: zipfile.ZipFile, part: str, tag: str) -> Iterator[ET.Element]:
+    """The elements with this tag, parsed one at a time; each is forgotten before the next."""
+    above: list[ET.Element] = []
     try:
         with zf.open(part) as stream:
-            for _, element in ET.iterparse(stream, events=("end",)):
-                if element.tag == MAIN + "row":
+            for event, element in ET.iterparse(stream, events=("start", "end")):
+                if event == "start":
+                    above.append(element)
+                    continue
+                above.pop()
+                if element.tag == tag:
                     yield element
+                    above[-1].clear()
     except KeyError as e:
         raise WorkbookError(f"missing part {part}") from e
     except _UNREADABLE as e:
         raise WorkbookError(f"unreadable part {part}: {e}") from e
 
 
-def read_first_sheet(body: bytes) -> tuple[list[str], list[tuple[int, list[str | None]]]]:
-    """(headers, data rows) of the first sheet; ``WorkbookError`` when any of it cannot be read."""
+def stream_first_sheet(body: bytes) -> tuple[list[str], Iterator[tuple[int, list[str | None]]]]:
+    """(headers, data rows) of the first sheet; ``WorkbookError`` when any of it cannot be read.
+
+    Data rows are (sheet row number, cells) from row 2 to the last row holding
+    a cell; blank rows inside stay.  A row ends with its last filled cell, so one
+    stray cell far out costs no more than any other.  The whole sheet is checked
+    before the first row comes out; until then its filled cells are held packed.
+    """
     try:
         return _first_sheet(body)
     except (ValueError, IndexError, OverflowError) as e:  # numbers and references inside the parts
         raise WorkbookError(f"unreadable sheet: {e}") from e
 
 
-def _first_sheet(body: bytes) -> tuple[list[str], list[tuple[int, list[str | None]]]]:
-    """(headers, data rows) of the first sheet.
-
-    Data rows are (sheet row number, cells) from row 2 to the last row holding
-    a cell, every row padded to the widest row; blank rows inside stay.
-    """
+def read_first_sheet(body: bytes) -> tuple[list[str], list[tuple[int, list[str | None]]]]:
+    """``stream_first_sheet`` at once, every row padded to the widest one; for small sheets."""
+    headers, rows = stream_first_sheet(body)
+    return headers, [(r, cells + [None] * (len(headers) - len(cells))) for r, cells in rows]
+
+
+class _PackedRows:
+    """Filled rows in compressed blocks, given back in order of their numbers."""
+
+    def __init__(self):
+        self.blocks: list[bytes] = []
+        self.open: list[tuple[int, dict[int, str | None]]] = []
+        self.cells, self.last, self.in_order = 0, 0, True
+
+    def add(self, number: int, cells: dict[int, str | None]) -> None:
+        self.in_order = self.in_order and number > self.last
+        self.last = max(self.last, number)
+        self.open.append((number, cells))
+        self.cells += len(cells)
+        if self.cells >= _PACK_CELLS:
+            self.blocks.append(zlib.compress(marshal.dumps(self.open), 1))
+            self.open, self.cells = [], 0
+
+    def _stored(self) -> Iterator[tuple[int, dict[int, str | None]]]:
+        for block in self.blocks:
+            yield from marshal.loads(zlib.decompress(block))
+        yield from self.open
+
+    def __iter__(self) -> Iterator[tuple[int, dict[int, str | None]]]:
+        if self.in_order:
+            return self._stored()
+        merged: dict[int, dict[int, str | None]] = {}
+        for number, cells in self._stored():
+            merged.setdefault(number, {}).update(cells)
+        return iter(sorted(merged.items()))
+
+
+def _data_rows(filled: _PackedRows) -> Iterator[tuple[int, list[str | None]]]:
+    expected = 2
+    for number, cells in filled:
+        yield from ((blank, []) for blank in range(expected, number))
+        yield number, [cells.get(c) for c in range(max(cells) + 1)]
+        expected = number + 1
+
+
+def _first_sheet(body: bytes) -> tuple[list[str], Iterator[tuple[int, list[str | None]]]]:
     zf = _open(bytes(body))
     workbook = _workbook_part(zf)
     sheets = _sheets(zf, workbook)
@@ -264,12 +321,13 @@ def _first_sheet(body: bytes) -> tuple[list[str], list[tuple[int, list[str | Non
         raise WorkbookError("first sheet has no part")
     strings = _shared_strings(zf, wb_rels)
     date_styles = _date_styles(zf, wb_rels)
-    rows: dict[int, dict[int, object]] = {}
-    next_row = 1
-    for row in _sheet_rows(zf, wb_rels[rid][1]):
+    header_cells: dict[int, object] = {}
+    data = _PackedRows()
+    next_row, width = 1, 0
+    for row in _elements(zf, wb_rels[rid][1], MAIN + "row"):
         r = int(row.get("r", next_row))
         next_row = r + 1
-        cells = rows.setdefault(r, {})
+        cells: dict[int, object] = {}
         next_col = 0
         for cell in row.iter(MAIN + "c"):
             m = _CELL_REF.match(cell.get("r", ""))
@@ -278,14 +336,11 @@ def _first_sheet(body: bytes) -> tuple[list[str], list[tuple[int, list[str | Non
             value = _cell_value(cell, strings, date_styles)
             if _present(value):
                 cells[col] = value
-        row.clear()
-    filled = [r for r, cells in rows.items() if cells]
-    last = max(filled, default=1)
-    width = max((max(cells) + 1 for cells in rows.values() if cells), default=0)
-    header_cells = rows.get(1, {})
-    headers = unique_headers([header_cells.get(c) for c in range(width)])
-    data = []
-    for r in range(2, last + 1):
-        cells = rows.get(r, {})
-        data.append((r, [_shown(cells.get(c)) for c in range(width)]))
-    return headers, data
+        if r > LAST_ROW or next_col > LAST_COLUMN:
+            raise WorkbookError(f"row {r} lies beyond the last place of a sheet")
+        width = max(width, max(cells, default=-1) + 1)
+        if r == 1:
+            header_cells.update(cells)
+        elif r > 1 and cells:
+            data.add(r, {c: _shown(v) for c, v in cells.items()})
+    return unique_headers([header_cells.get(c) for c in range(width)]), _data_rows(data)

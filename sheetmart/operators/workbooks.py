@@ -12,13 +12,16 @@ workbook holding a third of all lines does not gather in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched, chain, repeat
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.functions.text import normalize_text
-from sheetmart.functions.workbook import WorkbookError, read_first_sheet
+from sheetmart.functions.workbook import WorkbookError, stream_first_sheet
 from sheetmart.session import broadcast_within, ship_package
 
 CELL_SCHEMA = "fetch_id bigint, row_num int, col_pos int, header string, value string"
@@ -42,41 +45,33 @@ STAGING_NAMES = {
 STAGING_COLUMNS = ["year", "ies_code", "ies_name", "sede_city", "count"]
 
 
-FLUSH_ROWS = 50_000
-
-
-def _cell_frame(out: dict) -> pd.DataFrame:
-    return pd.DataFrame(out).astype({"fetch_id": "int64", "row_num": "int32", "col_pos": "int32"})
+#: Cells after which rows leave the Python worker.
+FLUSH_CELLS = 500_000
 
 
 def _row_frame(out: dict) -> pd.DataFrame:
     return pd.DataFrame(out).astype({"fetch_id": "int64", "row_num": "int32"})
 
 
-def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Long cells; output is flushed every FLUSH_ROWS rows so memory stays bounded."""
-    def empty():
-        return {"fetch_id": [], "row_num": [], "col_pos": [], "header": [], "value": []}
-
-    out = empty()
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Long cells, every row padded to the widest one, some rows at a time."""
     for batch in batches:
-        for fetch_id, body in zip(batch["fetch_id"], batch["body"]):
+        for fetch_id, body in zip(batch.column("fetch_id").to_pylist(), batch.column("body")):
             try:
-                headers, rows = read_first_sheet(body)
+                headers, rows = stream_first_sheet(body.as_py())
             except WorkbookError:
                 continue
-            for row_num, cells in rows:
-                for pos, (header, value) in enumerate(zip(headers, cells)):
-                    out["fetch_id"].append(fetch_id)
-                    out["row_num"].append(row_num)
-                    out["col_pos"].append(pos)
-                    out["header"].append(header)
-                    out["value"].append(value)
-                if len(out["fetch_id"]) >= FLUSH_ROWS:
-                    yield _cell_frame(out)
-                    out = empty()
-    if out["fetch_id"]:
-        yield _cell_frame(out)
+            width, names = len(headers), pa.array(headers, pa.string())
+            for some in batched(rows, max(1, FLUSH_CELLS // max(1, width))):
+                values = [v for _, cells in some for v in chain(cells, repeat(None, width - len(cells)))]
+                columns = [
+                    pa.repeat(pa.scalar(fetch_id, pa.int64()), len(values)),
+                    pa.array(np.repeat(np.array([r for r, _ in some], np.int32), width)),
+                    pa.array(np.tile(np.arange(width, dtype=np.int32), len(some))),
+                    pa.concat_arrays([names] * len(some)),
+                    pa.array(values, pa.string()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["fetch_id", "row_num", "col_pos", "header", "value"])
 
 
 def _header_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,17 +79,18 @@ def _header_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _rows(batches: Iterator[pd.DataFrame], with_data: bool = True) -> Iterator[pd.DataFrame]:
-    """Header row then data rows of each workbook, flushed every FLUSH_ROWS rows."""
+    """Header row then data rows of each workbook; a row ends with its last filled cell."""
     def empty():
         return {"fetch_id": [], "row_num": [], "cells": []}
 
-    out = empty()
+    out, held = empty(), 0
     for batch in batches:
         for fetch_id, body in zip(batch["fetch_id"], batch["body"]):
             try:
-                headers, rows = read_first_sheet(body)
+                headers, rows = stream_first_sheet(body)
             except WorkbookError:
                 continue
+            held += len(headers)
             out["fetch_id"].append(fetch_id)
             out["row_num"].append(HEADER_ROW)
             out["cells"].append(headers)
@@ -102,9 +98,10 @@ def _rows(batches: Iterator[pd.DataFrame], with_data: bool = True) -> Iterator[p
                 out["fetch_id"].append(fetch_id)
                 out["row_num"].append(row_num)
                 out["cells"].append(cells)
-                if len(out["fetch_id"]) >= FLUSH_ROWS:
+                held += len(cells) + 1
+                if held >= FLUSH_CELLS:
                     yield _row_frame(out)
-                    out = empty()
+                    out, held = empty(), 0
     if out["fetch_id"]:
         yield _row_frame(out)
 
@@ -112,7 +109,7 @@ def _rows(batches: Iterator[pd.DataFrame], with_data: bool = True) -> Iterator[p
 def sheet_cells(bodies: DataFrame) -> DataFrame:
     """fetch_id, row_num, col_pos, header, value for each data cell of each first sheet."""
     ship_package(bodies.sparkSession)
-    return bodies.select("fetch_id", "body").mapInPandas(_cells, CELL_SCHEMA)
+    return bodies.select("fetch_id", "body").mapInArrow(_cells, CELL_SCHEMA)
 
 
 def sheet_rows(bodies: DataFrame, with_data: bool = True) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import io
+import tracemalloc
 import zipfile
 
+import pytest
+
 from sheetmart.functions.html import anchors
-from sheetmart.functions.workbook import is_workbook, read_first_sheet, unique_headers
+from sheetmart.functions.workbook import WorkbookError, is_workbook, read_first_sheet, stream_first_sheet, unique_headers
 from sheetmart.operators.links import _resolve
 
 
@@ -105,3 +108,37 @@ def test_not_workbooks():
 
 def test_unique_headers():
     assert unique_headers(["a", "a", None, "a", "a.1", ""]) == ["a", "a.1", "Unnamed: 2", "a.2", "a.1.1", "Unnamed: 5"]
+
+
+def _cell(place: str, value: str) -> str:
+    return f'<c r="{place}" t="str"><v>{value}</v></c>'
+
+
+def test_a_stray_cell_far_out_takes_little_memory():
+    rows = f'<row r="1">{_cell("A1", "a")}</row><row r="20000">{_cell("XFD20000", "x")}</row>'
+    tracemalloc.start()
+    headers, data = stream_first_sheet(_xlsx(rows, []))
+    filled = [(r, cells) for r, cells in data if cells]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(headers) == 16_384 and [r for r, _ in filled] == [20_000] and filled[0][1][-1] == "x"
+    assert peak < 20_000_000
+
+
+@pytest.mark.parametrize("row", ['<row r="99999999">{}</row>', '<row r="2">{}<c r="XFE2"><v>1</v></c></row>'])
+def test_places_beyond_a_sheet_are_unreadable(row):
+    with pytest.raises(WorkbookError, match="beyond"):
+        stream_first_sheet(_xlsx(row.format(_cell("A2", "x")), []))
+
+
+def test_rows_out_of_order_and_repeated_rows_are_put_together():
+    rows = "".join(f'<row r="{r}">{_cell(f"{c}{r}", f"{c}{r}")}</row>' for c, r in [("A", 1), ("B", 5), ("A", 3), ("C", 5), ("B", 1)])
+    headers, data = read_first_sheet(_xlsx(rows, []))
+    assert headers == ["A1", "B1", "Unnamed: 2"]
+    assert data == [(2, [None] * 3), (3, ["A3", None, None]), (4, [None] * 3), (5, [None, "B5", "C5"])]
+
+
+def test_many_rows_are_packed_and_come_back_whole():
+    rows = "".join(f'<row r="{r}">{_cell(f"A{r}", str(r))}{_cell(f"B{r}", "b")}</row>' for r in range(1, 30_001))
+    _, data = stream_first_sheet(_xlsx(rows, []))
+    assert all(row == (i, [str(i), "b"]) for i, row in enumerate(data, 2))
