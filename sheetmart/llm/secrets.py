@@ -11,6 +11,7 @@ whole scan runs as built-in SQL functions with one constant table.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ ASSIGN = ASSIGN_START + r"[A-Za-z0-9+/_.=-]+"
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 MIN_VALUE = 12
+#: Matches whose places are summed up together.
+BLOCK = 256
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 _CODES = len(ALPHABET) + 1
@@ -33,9 +36,40 @@ SAMPLE_STRINGS = 4_000
 #: Log-likelihood ratio per character from which a string counts as random.
 THRESHOLD = 1.5
 
+#: Random strings come after the known forms among spans with equal starts.
+RANDOM_ORDER = 3
+_FAR = 1 << 60
+
 SPAN = "struct<start:bigint,kind_order:int,kind:string,end:bigint,value:string>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _before(values: Column, join: Callable[[Column, Column], Column], start: int) -> Column:
+    """For each value, all values before it joined together, beginning with ``start``.
+
+    Blocks of values are joined first and the values of each block then, so that
+    the time grows with their number and not with its square.
+    """
+
+    def walk(items: Column, first: Column) -> Column:
+        state = F.struct(first.alias("at"), F.array().cast("array<bigint>").alias("done"))
+        return F.aggregate(
+            items, state, lambda s, v: F.struct(join(s["at"], v).alias("at"), F.concat(s["done"], F.array(s["at"])).alias("done")), lambda s: s["done"]
+        )
+
+    def in_blocks(items: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK))
+        return F.transform(firsts, lambda first: F.slice(items, first, F.lit(BLOCK)))
+
+    begin = F.lit(start).cast("bigint")
+    return _bound(_bound(values, in_blocks), lambda blocks: F.flatten(
+        F.zip_with(blocks, walk(F.transform(blocks, lambda b: F.aggregate(b, begin, join)), begin), walk)))
+
+
 def find_spans(text: Column, pattern: str, kind: str, kind_order: int) -> Column:
     """All leftmost non-overlapping matches of ``pattern`` as spans in code points, end exclusive.
 
@@ -44,19 +78,35 @@ def find_spans(text: Column, pattern: str, kind: str, kind_order: int) -> Column
     """
     walk = F.lit(rf"\G((?s:.*?))({pattern})")
     gaps, hits = F.regexp_extract_all(text, walk, F.lit(1)), F.regexp_extract_all(text, walk, F.lit(2))
-    nothing = F.array().cast(f"array<{SPAN}>")
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gaps"])
-        end = start + F.length(pair["hits"])
-        span = F.struct(
-            start.alias("start"), F.lit(kind_order).alias("kind_order"), F.lit(kind).alias("kind"), end.alias("end"), pair["hits"].alias("value")
-        )
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def span(pair: Column, before: Column) -> Column:
+        start = before + F.length(pair["gaps"])
+        return F.struct(start.alias("start"), F.lit(kind_order).alias("kind_order"), F.lit(kind).alias("kind"),
+                        (start + F.length(pair["hits"])).alias("end"), pair["hits"].alias("value"))
+
+    def placed(pairs: Column) -> Column:
+        lengths = F.transform(pairs, lambda p: (F.length(p["gaps"]) + F.length(p["hits"])).cast("bigint"))
+        return F.zip_with(pairs, _before(lengths, lambda a, b: a + b, 0), span)
 
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), nothing.alias("spans"))
     pairs = F.arrays_zip(gaps.alias("gaps"), hits.alias("hits"))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, add, lambda s: s["spans"])).otherwise(nothing)
+    return F.when(text.rlike(pattern), _bound(pairs, placed)).otherwise(F.array()).cast(f"array<{SPAN}>")
+
+
+def apart_from(spans: Column, known: Column) -> Column:
+    """The spans that overlap none of the ``known`` ones."""
+
+    def is_known(span: Column) -> Column:
+        return span["kind_order"] < RANDOM_ORDER
+
+    def free(merged: Column) -> Column:
+        ends = F.transform(merged, lambda s: F.when(is_known(s), s["end"]).otherwise(0))
+        starts = F.transform(F.reverse(merged), lambda s: F.when(is_known(s), s["start"]).otherwise(_FAR))
+        last_end, next_start = _before(ends, lambda a, b: F.greatest(a, b), 0), F.reverse(_before(starts, lambda a, b: F.least(a, b), _FAR))
+        around = F.zip_with(last_end, next_start, lambda a, b: F.struct(a.alias("end"), b.alias("start")))
+        marked = F.zip_with(merged, around, lambda s, k: F.when(~is_known(s) & (k["end"] <= s["start"]) & (s["end"] <= k["start"]), s))
+        return F.filter(marked, lambda s: s.isNotNull())
+
+    return F.when(F.size(spans) > 0, _bound(F.array_sort(F.concat(known, spans)), free)).otherwise(spans)
 
 
 def known_spans(text: Column) -> Column:
@@ -127,12 +177,6 @@ def secret_spans(docs: DataFrame, model: list[float], text_col: str = "text", th
     empty texts have empty arrays.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    found = docs.withColumn("known_secrets", known_spans(text)).withColumn("random_strings", find_spans(text, STRING, "random", 3))
-
-    def unexplained(span: Column) -> Column:
-        covered = F.exists("known_secrets", lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-        return ~covered & (log_ratio(span["value"], model) >= threshold * F.length(span["value"]))
-
-    return found.withColumn("random_strings", F.filter("random_strings", unexplained))
-
-
+    found = docs.withColumn("known_secrets", known_spans(text)).withColumn("random_strings", find_spans(text, STRING, "random", RANDOM_ORDER))
+    random = F.filter(apart_from(F.col("random_strings"), F.col("known_secrets")), lambda s: log_ratio(s["value"], model) >= threshold * F.length(s["value"]))
+    return found.withColumn("random_strings", random)
