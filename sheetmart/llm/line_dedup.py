@@ -26,6 +26,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, BooleanType, LongType
 from xxhash import xxh64_intdigest
 
+from sheetmart.llm.keys import KeyFilter, unused_name
 from sheetmart.llm.mixing import word_count
 from sheetmart.session import broadcast_within, materialize, run_folder, ship_package
 
@@ -154,10 +155,10 @@ def _join_small(rows: DataFrame, groups: DataFrame, key: str, name: str) -> Data
 def _near_links(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """(whole, keeper): for each distinct line with an earlier near-duplicate, the earliest one's place."""
     spark = docs.sparkSession
-    halves = distinct.where("half0 IS NOT NULL").select("whole", F.explode(F.array(*_KEYS[2:])).alias("half"))
+    longer = distinct.where("half0 IS NOT NULL")
+    halves = longer.select("whole", F.explode(F.array(*_KEYS[2:])).alias("half"))
     shared = halves.groupBy("half").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a != b")
-    paired = _join_small(halves, shared.select("half"), "half", "shared-halves").select("whole").distinct()
-    wanted = distinct.join(paired, "whole").select("whole", "place")
+    wanted = longer.where(KeyFilter(shared, "half").knows_any(*_KEYS[2:])).select("whole", "place")
     wanted = materialize(wanted, run_folder(spark, "paired-lines"))
     # Each wanted line is read from the document that holds it first.
     per_doc = wanted.groupBy(F.col("place.id").alias("_id"), F.col("place.text_key").alias("_key")).agg(
@@ -170,10 +171,14 @@ def _near_links(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     found = found.withColumn("n", word_count(F.col("text")))
     found = materialize(found, run_folder(spark, "paired-texts"))
 
-    emitted = found.select("whole", "place", "n", F.posexplode(_variants("text")).alias("at", "variant"))
     # 0: the line itself; 1: a word left out; 2: the same with the word's place, where replaced words meet.
     kind = F.when(F.col("at") == 0, 0).when(F.col("at") <= F.col("n"), 1).otherwise(2)
-    emitted = emitted.select("whole", "place", "variant", kind.alias("kind"))
+    variants = found.select("n", F.posexplode(_variants("text")).alias("at", "variant")).select("variant", kind.alias("kind"))
+    lines = variants.groupBy("variant").agg(*[F.count_if(F.col("kind") == k).alias(f"lines{k}") for k in range(3)])
+    # Most variants meet no other.  Only those that do are sent once more, with the place of their line.
+    meeting = KeyFilter(lines.where("lines2 > 1 OR lines0 > 0 AND lines1 > 0"), "variant")
+    emitted = found.select("whole", "place", "n", F.posexplode(meeting.known_only(_variants("text"))).alias("at", "variant"))
+    emitted = emitted.where("variant IS NOT NULL").select("whole", "place", "variant", kind.alias("kind"))
     first = [F.min(F.when(F.col("kind") == k, F.col("place"))).alias(f"first{k}") for k in range(3)]
     met = emitted.groupBy("variant").agg(*first, F.count("*").alias("lines"))
     met = met.where("first2 IS NOT NULL AND lines > 1 OR first0 IS NOT NULL AND first1 IS NOT NULL").drop("lines")
@@ -224,15 +229,17 @@ def dedup_lines(
     """``docs`` with duplicate lines cut from the text, and ``removed_lines``, what was cut and why.
 
     A document whose every line goes keeps an empty text; null texts stay null.
+    If ``docs`` has a column ``removed_lines``, the new one is ``_removed_lines``.
     """
     gone = duplicate_lines(docs, id_col, text_col, min_words, near_min_words)
-    per_doc = gone.groupBy(F.col(id_col).alias("_id"), F.col("text_key").alias("_key")).agg(
-        F.array_sort(F.collect_set(F.struct("line", "keeper_id", "keeper_line", "exact"))).alias("removed_lines")
+    removed, same_id, same_key, lines = (unused_name(docs, n) for n in ("removed_lines", "_same_id", "_same_key", "_lines"))
+    per_doc = gone.groupBy(F.col(id_col).alias(same_id), F.col("text_key").alias(same_key)).agg(
+        F.array_sort(F.collect_set(F.struct("line", "keeper_id", "keeper_line", "exact"))).alias(removed)
     )
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_key"))
-    joined = docs.join(per_doc.hint("shuffle_hash"), same, "left").drop("_id", "_key")
+    same = F.col(id_col).eqNullSafe(F.col(same_id)) & (F.xxhash64(text_col) == F.col(same_key))
+    joined = docs.join(per_doc.hint("shuffle_hash"), same, "left").drop(same_id, same_key)
     # Split into a column of its own, so that a text is split once and not for every line kept.
-    split = joined.withColumn("_lines", F.when(F.col("removed_lines").isNotNull(), F.split(text_col, "\n")))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("removed_lines.line"))
-    text = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
-    return split.withColumn(text_col, F.when(F.col("removed_lines").isNull(), F.col(text_col)).otherwise(text)).drop("_lines")
+    split = joined.withColumn(lines, F.when(F.col(removed).isNotNull(), F.split(text_col, "\n")))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(f"{removed}.line"))
+    text = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+    return split.withColumn(text_col, F.when(F.col(removed).isNull(), F.col(text_col)).otherwise(text)).drop(lines)

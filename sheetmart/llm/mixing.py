@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetmart.llm.keys import unused_name
 from sheetmart.operators.ordering import with_running_totals
 from sheetmart.session import materialize, run_folder
 
@@ -88,7 +89,11 @@ def plan_mix(
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame, size: Column, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them, with ``mix_position``, their place in it."""
+    """The rows of ``docs`` as often as the mix takes them, with ``mix_position``, their place in it.
+
+    If ``docs`` has a column of that name, the new one is ``_mix_position``.
+    """
     plan = plan_mix(docs, weights, size, id_col, **options).where("taken")
-    places = plan.select(F.col(id_col).alias("_id"), F.col("position").alias("mix_position"))
-    return docs.join(places.hint("shuffle_hash"), F.col(id_col).eqNullSafe(F.col("_id"))).drop("_id")
+    same = unused_name(docs, "_same_id")
+    places = plan.select(F.col(id_col).alias(same), F.col("position").alias(unused_name(docs, "mix_position")))
+    return docs.join(places.hint("shuffle_hash"), F.col(id_col).eqNullSafe(F.col(same))).drop(same)

@@ -17,7 +17,9 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from sheetmart.llm import collocations, importance, language_id
+from pyspark.sql import functions as F
+
+from sheetmart.llm import collocations, importance, language_id, line_dedup, mixing
 
 DOCS = "doc_id bigint, text string, lang string, n string, score string"
 VOCABULARY = "aa bb cc dd ee ff gg hh".split()
@@ -149,3 +151,15 @@ def test_languages_of_held_out_texts(spark, empty):
     nothing = language_id.train(empty, path)
     assert {r[0]["lang"] for r in docs.select(language_id.identify(spark, docs["text"], nothing)).collect()} == {"und"}
     assert empty.select(language_id.identify(spark, empty["text"], model)).count() == 0
+
+
+def test_columns_that_clash_with_new_ones_stay(spark):
+    texts = ["one two three four", "one two three four\nfive six seven", "eight nine ten"]
+    docs = spark.createDataFrame([(i, t, "s", i * 10, i * 20, i) for i, t in enumerate(texts)], "doc_id bigint, text string, source string, removed_lines int, mix_position int, _id int")
+    deduped = {r["doc_id"]: r for r in line_dedup.dedup_lines(docs).collect()}
+    assert [deduped[i]["text"] for i in range(3)] == [texts[0], "five six seven", texts[2]]
+    assert [(deduped[i]["removed_lines"], deduped[i]["_id"]) for i in range(3)] == [(0, 0), (10, 1), (20, 2)]
+    assert len(deduped[1]["_removed_lines"]) == 1
+    mixed = mixing.mix_documents(docs, spark.createDataFrame([("s", 1.0)], "source string, weight double"), F.lit(1)).collect()
+    assert sorted((r["doc_id"], r["mix_position"], r["_id"]) for r in mixed) == [(0, 0, 0), (1, 20, 1), (2, 40, 2)]
+    assert sorted(r["_mix_position"] for r in mixed) == [1, 2, 3]
