@@ -81,7 +81,6 @@ def test_odd_rows_give_the_full_runs_tables(spark, odd_dir, tmp_path):
     assert shown(spark) == expected
 
 
-
 def test_tables_switch_together_and_come_back(spark, tmp_path):
     def versions() -> tuple[int, int]:
         return spark.table("pair.a").count(), spark.table("pair.b").count()
