@@ -31,6 +31,11 @@ def normalize_name(value: str) -> str:
     return fold(value).strip().replace(" ", "_")
 
 
+def letters_and_digits(value: str) -> str:
+    """NFKD, only letters and decimal digits kept, lower-case: the same for every way to space, accent or punctuate a text."""
+    return "".join(ch for ch in unicodedata.normalize("NFKD", value) if ch.isalpha() or ch.isdecimal()).lower()
+
+
 def _per_distinct(values: pd.Series, fn) -> pd.Series:
     obj = values.astype(object)
     present = obj.notna()
@@ -48,6 +53,11 @@ def _normalize_udf(values: pd.Series) -> pd.Series:
     return _per_distinct(values, normalize_name)
 
 
+@pandas_udf(StringType())
+def _letters_and_digits_udf(values: pd.Series) -> pd.Series:
+    return _per_distinct(values, letters_and_digits)
+
+
 def fold_text(col: Column | str) -> Column:
     """Accent- and case-folded text (NFKD, no combining marks, lower case)."""
     ship_package()
@@ -60,6 +70,12 @@ def normalize_text(col: Column | str) -> Column:
     return _normalize_udf(F.col(col) if isinstance(col, str) else col)
 
 
+def only_letters_and_digits(col: Column | str) -> Column:
+    """The text's letters and decimal digits, without accents and in lower case."""
+    ship_package()
+    return _letters_and_digits_udf(F.col(col) if isinstance(col, str) else col)
+
+
 def folded_contains(col: Column | str, needle: str) -> Column:
     """True when the folded text contains the folded needle; null text gives false."""
     c = F.col(col) if isinstance(col, str) else col

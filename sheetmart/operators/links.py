@@ -11,6 +11,7 @@ Steps, each a DataFrame -> DataFrame function:
 * ``link_map``      - one link per (portal, exact text): first place, last URL.
 * ``request_grid``  - portal x dataset type x year, with the expected label.
 * ``match_links``   - per request, the first link whose text contains the label.
+* ``missing_links`` - why a request has no link, with the anchor that nearly was one.
 * ``fallback_links``- per request, the catalog's backup URL.
 * ``choose_urls``   - the discovered URL, else the backup.
 
@@ -31,9 +32,12 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from sheetmart.functions.html import anchors
+from sheetmart.functions.text import letters_and_digits, only_letters_and_digits
 from sheetmart.session import broadcast_within, ship_package
 
-DATASET_TYPES = ("docentes", "matriculados")
+#: Words before the year in the link text expected for each dataset type.
+LABEL_WORDS = {"docentes": "Docentes", "matriculados": "Estudiantes Matriculados"}
+DATASET_TYPES = tuple(LABEL_WORDS)
 REQUEST_KEY = ["portal_id", "type", "year"]
 ANCHOR_SCHEMA = "portal_id bigint, page_url string, pos int, text string, href string"
 
@@ -125,8 +129,8 @@ def dataset_label(type_col: Column | str, year_col: Column | str) -> Column:
     t = F.col(type_col) if isinstance(type_col, str) else type_col
     y = (F.col(year_col) if isinstance(year_col, str) else year_col).cast("string")
     return (
-        F.when(t == "docentes", F.concat(F.lit("Docentes "), y))
-        .when(t == "matriculados", F.concat(F.lit("Estudiantes Matriculados "), y))
+        F.when(t == "docentes", F.concat(F.lit(LABEL_WORDS["docentes"] + " "), y))
+        .when(t == "matriculados", F.concat(F.lit(LABEL_WORDS["matriculados"] + " "), y))
         .otherwise(F.raise_error(F.concat(F.lit("unknown dataset type: "), F.coalesce(t, F.lit("NULL")))))
     )
 
@@ -169,6 +173,35 @@ def match_links(requests: DataFrame, links: DataFrame, years: Iterable[int]) ->
     )
 
 
+def missing_links(matched: DataFrame, latest: DataFrame, anchor_rows: DataFrame, years: Iterable[int]) -> DataFrame:
+    """portal_id, type, year, cause, candidates, pos, text, href for every request without a link.
+
+    A candidate is an anchor whose letters and digits contain those of the
+    request's label, whatever its href; the first one on the page is shown.
+    ``cause`` is 'no_page' when the portal's page failed, 'not_listed' without
+    candidates, 'text' when only the wording kept the candidate from being
+    used, 'href' when only the address did, and else 'both'.
+    """
+    wanted = sorted(set(int(y) for y in years))
+    tests = [
+        F.when(F.col("reduced").contains(letters_and_digits(f"{LABEL_WORDS[t]} {y}")), F.struct(F.lit(t).alias("type"), F.lit(y).alias("year")))
+        for t in DATASET_TYPES for y in wanted
+    ]
+    near = anchor_rows.select("portal_id", "pos", "text", "href", only_letters_and_digits("text").alias("reduced"))
+    near = near.select("portal_id", "pos", "text", "href", F.explode(F.filter(F.array(*tests), lambda x: x.isNotNull())).alias("r"))
+    near = near.groupBy("portal_id", "r.type", "r.year").agg(F.count(F.lit(1)).alias("candidates"), F.min(F.struct("pos", "text", "href")).alias("m"))
+    pages = latest.select("portal_id", F.col("html").isNull().alias("failed"))
+    missing = matched.where(F.col("url").isNull()).select(*REQUEST_KEY).join(pages, "portal_id").join(near, REQUEST_KEY, "left")
+    cause = (
+        F.when(F.col("failed"), "no_page")
+        .when(F.col("m").isNull(), "not_listed")
+        .when(F.lower("m.href").endswith(".xlsx"), "text")
+        .when(F.lower("m.text").contains(F.lower(dataset_label("type", "year"))), "href")
+        .otherwise("both")
+    )
+    return missing.select(*REQUEST_KEY, cause.alias("cause"), F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"), "m.pos", "m.text", "m.href")
+
+
 def fallback_links(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     """portal_id, type, year, fallback_url: the smallest non-empty catalog URL
     with the same portal, year and exactly the same type."""

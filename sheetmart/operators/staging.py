@@ -35,8 +35,9 @@ def stage_lines(
     needle: str | None = CITY_NEEDLE,
     ignore_accents: bool = True,
     distinct: bool = True,
+    more: Iterable[str] = (),
 ) -> DataFrame:
-    """Kept distinct lines with the line id, year, code, name, city and count.
+    """Kept distinct lines with the line id, year, code, name, city, count and the ``more`` columns.
 
     ``years=None`` keeps every valid year; ``needle=None`` applies no city test.
     ``distinct=False`` skips the copy removal for inputs whose line ids are
@@ -51,7 +52,7 @@ def stage_lines(
     kept = parsed.where(cond)
     if needle is not None:
         kept = kept.where(city_test("city", needle, ignore_accents))
-    kept = kept.select(*LINE_ID, "year", "code", "name", "city", "count")
+    kept = kept.select(*LINE_ID, "year", "code", "name", "city", "count", *more)
     return distinct_lines(kept) if distinct else kept
 
 

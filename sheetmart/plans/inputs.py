@@ -12,17 +12,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def layout_lines(spark: SparkSession, data_dir: str, layout: LineLayout) -> DataFrame:
+def layout_lines(spark: SparkSession, data_dir: str, layout: LineLayout, *more: str) -> DataFrame:
     """Uniform lines of one raw line table, read with its all-text schema."""
-    return uniform_lines(read_lines(spark, table_path(data_dir, layout.table), layout), layout)
+    return uniform_lines(read_lines(spark, table_path(data_dir, layout.table), layout), layout, *more)
 
 
-def enrollment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layout_lines(spark, data_dir, ENROLLMENT)
+def enrollment_lines(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    return layout_lines(spark, data_dir, ENROLLMENT, *more)
 
 
-def teacher_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layout_lines(spark, data_dir, TEACHERS)
+def teacher_lines(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    return layout_lines(spark, data_dir, TEACHERS, *more)
 
 
 def all_lines(spark: SparkSession, data_dir: str) -> DataFrame:

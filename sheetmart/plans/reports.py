@@ -1,8 +1,9 @@
 """Reports on the mart and its inputs for the people who publish and maintain it.
 
 They answer what changed between two refreshes, how an institution's ratio
-develops, where several files may count the same people twice, and which
-columns unfamiliar workbooks hold.
+develops, what the city's ratio is as a whole, where several files may count the
+same people twice, where both sides were reported for different terms, why a
+dataset was not found, and which columns unfamiliar workbooks hold.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetmart.functions.parse import INTEGER_TEXT
+from sheetmart.functions.parse import INTEGER_TEXT, int_text
 from sheetmart.functions.ratio import guarded_ratio
+from sheetmart.operators import links as K
 from sheetmart.operators import measures as M
 from sheetmart.operators import workbooks as W
 from sheetmart.operators.lines import DEFAULT_YEARS
@@ -53,6 +55,44 @@ FROM (SELECT *, count(*) OVER (PARTITION BY side, year, ies_code, folder) AS fil
 WHERE files > 1
 """
 
+# Staged lines of both sides with each line's own sector and term.
+STAGED_DETAILS_SQL = f"""
+SELECT p.source_table = 'enrollment_raw' AS student, p.year, p.code AS ies_code, p.count, d.sector, d.term
+FROM ({PARSED_LINES_SQL}) p
+JOIN (SELECT DISTINCT 'enrollment_raw' AS source_table, source_path, row_num, sector, term FROM enrollment_raw
+      UNION ALL SELECT DISTINCT 'teacher_raw', source_path, row_num, sector, term FROM teacher_raw) d
+  USING (source_table, source_path, row_num)
+WHERE p.year IN (2022, 2023, 2024) AND p.count_state <> 'malformed' AND p.code IS NOT NULL
+  AND contains(strip_accents(lower(p.city)), 'bogota')
+"""
+
+RATIO_TOTALS_SQL = f"""
+WITH l AS ({STAGED_DETAILS_SQL}),
+     k AS (SELECT year, ies_code FROM l GROUP BY ALL HAVING bool_or(student) AND bool_or(NOT student)),
+     r AS (SELECT grouping(year, sector) AS g, year, sector, count(DISTINCT ies_code) AS institutions,
+                  (sum(count) FILTER (student))::BIGINT AS students, (sum(count) FILTER (NOT student))::BIGINT AS teachers
+           FROM l JOIN k USING (year, ies_code) GROUP BY GROUPING SETS ((year, sector), (year), ()))
+SELECT CASE g WHEN 0 THEN 'sector' WHEN 1 THEN 'year' ELSE 'all' END AS level, year, sector, institutions, students, teachers,
+       CASE WHEN teachers > 0 THEN students::DOUBLE / teachers::DOUBLE END AS student_teacher_ratio
+FROM r WHERE institutions > 0
+"""
+
+TERM_MISMATCH_SQL = f"""
+WITH l AS (SELECT * REPLACE (TRY_CAST(NULLIF(regexp_extract(term, '^\\s*([+-]?[0-9]+)\\s*$', 1), '') AS INTEGER) AS term)
+           FROM ({STAGED_DETAILS_SQL}) x),
+     t AS (SELECT year, ies_code, term, bool_or(student) AS s, bool_or(NOT student) AS t,
+                  sum(count) FILTER (student) AS students, sum(count) FILTER (NOT student) AS teachers FROM l GROUP BY ALL),
+     r AS (SELECT year, ies_code, count(term) FILTER (s) AS student_terms, count(term) FILTER (t) AS teacher_terms,
+                  count(term) FILTER (s AND t) AS shared_terms, sum(students) AS students, sum(teachers) AS teachers,
+                  sum(students) FILTER (s AND t AND term IS NOT NULL) AS shared_students,
+                  sum(teachers) FILTER (s AND t AND term IS NOT NULL) AS shared_teachers
+           FROM t GROUP BY ALL HAVING bool_or(s) AND bool_or(t))
+SELECT year, ies_code, student_terms, teacher_terms, shared_terms,
+       CASE WHEN teachers > 0 THEN students::DOUBLE / teachers::DOUBLE END AS ratio,
+       CASE WHEN shared_teachers > 0 THEN shared_students::DOUBLE / shared_teachers::DOUBLE END AS shared_ratio
+FROM r WHERE student_terms > shared_terms OR teacher_terms > shared_terms
+"""
+
 
 def ratio_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per institution and year, whatever its spellings, with the change since the year before.
@@ -85,6 +125,77 @@ def double_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select("side", "year", "ies_code", "source_path", "files", "lines", "total")
 
 
+def _sums_of_both_sides(spark: SparkSession, data_dir: str, detail: str) -> DataFrame:
+    """Per year, ies_code and ``detail`` column: lines and counts of students and of teachers.
+
+    Lines without a code are left out.  Both sides are stacked and added up before
+    anything else moves, so an institution with a tenth of all lines is a few rows.
+    """
+    students = stage_lines(enrollment_lines(spark, data_dir, detail), more=[detail]).withColumn("student", F.lit(True))
+    teachers = stage_lines(teacher_lines(spark, data_dir, detail), more=[detail]).withColumn("student", F.lit(False))
+    lines = students.unionByName(teachers).where(F.col("code").isNotNull())
+    return lines.withColumnRenamed("code", "ies_code").groupBy("year", "ies_code", detail).agg(
+        F.count_if("student").alias("student_lines"), F.count_if(~F.col("student")).alias("teacher_lines"),
+        F.sum(F.when(F.col("student"), F.col("count"))).alias("students"), F.sum(F.when(~F.col("student"), F.col("count"))).alias("teachers"),
+    )
+
+
+def ratio_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole city's ratio per year and sector, per year and over everything (``level`` tells which).
+
+    Mart rows cannot be added up, because each spelling of an institution repeats
+    its teachers; here every line counts once.  As in the mart, only institutions
+    with lines on both sides in a year take part.  A missing sector is a sector too.
+    """
+    sums = _sums_of_both_sides(spark, data_dir, "sector")
+    institution = Window.partitionBy("year", "ies_code")
+    sums = sums.withColumn("sides", F.least(F.max("student_lines").over(institution), F.max("teacher_lines").over(institution))).where("sides > 0")
+    totals = sums.rollup("year", "sector").agg(
+        F.grouping_id().alias("summed"), F.count_distinct("ies_code").alias("institutions"),
+        F.sum("students").alias("students"), F.sum("teachers").alias("teachers"),
+    )
+    level = F.when(F.col("summed") == 0, "sector").when(F.col("summed") == 1, "year").otherwise("all")
+    return totals.select(
+        level.alias("level"), "year", "sector", "institutions", "students", "teachers", guarded_ratio("students", "teachers").alias("student_teacher_ratio")
+    )
+
+
+def term_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Institutions and years whose students and teachers were reported for different academic terms.
+
+    Students of two terms over teachers of one give twice the true ratio, so
+    ``shared_ratio`` takes only the terms that both sides have.  Terms are whole
+    numbers; lines with any other term count in ``ratio`` alone.
+    """
+    term = int_text("term", "int")
+    sums = _sums_of_both_sides(spark, data_dir, "term").withColumn("term", term).groupBy("year", "ies_code", "term").agg(
+        *[F.sum(c).alias(c) for c in ("student_lines", "teacher_lines", "students", "teachers")]
+    )
+    has_term, taught, attended = F.col("term").isNotNull(), F.col("teacher_lines") > 0, F.col("student_lines") > 0
+    shared = has_term & taught & attended
+    keys = sums.groupBy("year", "ies_code").agg(
+        F.count_if(has_term & attended).alias("student_terms"), F.count_if(has_term & taught).alias("teacher_terms"),
+        F.count_if(shared).alias("shared_terms"), F.least(F.sum("student_lines"), F.sum("teacher_lines")).alias("sides"),
+        guarded_ratio(F.sum("students"), F.sum("teachers")).alias("ratio"),
+        guarded_ratio(F.sum(F.when(shared, F.col("students"))), F.sum(F.when(shared, F.col("teachers")))).alias("shared_ratio"),
+    )
+    return keys.where("sides > 0 AND (student_terms > shared_terms OR teacher_terms > shared_terms)").drop("sides")
+
+
+def explain_missing(spark: SparkSession, data_dir: str, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
+    """Why each dataset without a link was not found, with the anchor on the portal's page that comes nearest.
+
+    The causes tell a user what to correct: a failed page, the link's wording,
+    its address, both, or nothing, when the portal does not list the dataset.
+    """
+    years = list(years)
+    pages = acquisition.fetch_pages(spark, data_dir)
+    anchors = materialize(K.page_anchors(pages), run_folder(spark, "anchors"))
+    links = K.link_map(K.resolve_links(K.workbook_links(anchors)))
+    matched = K.match_links(acquisition.request_grid(spark, data_dir, years), links, years)
+    return K.missing_links(matched, pages, anchors, years)
+
+
 def mart_at(spark: SparkSession, tables: str | acquisition.Snapshot, years: Iterable[int] = DEFAULT_YEARS) -> DataFrame:
     """The lenient run's mart for a folder or an earlier state of it, without storing any table."""
     books, bodies = acquisition.books_and_bodies(spark, tables, acquisition.manifest_records(spark, tables, years))

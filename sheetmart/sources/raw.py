@@ -61,11 +61,12 @@ def read_lines(spark: SparkSession, path: str, layout: LineLayout) -> DataFrame:
     return spark.read.schema(layout.schema).parquet(path)
 
 
-def uniform_lines(df: DataFrame, layout: LineLayout) -> DataFrame:
+def uniform_lines(df: DataFrame, layout: LineLayout, *more: str) -> DataFrame:
     """Project a raw line table onto the columns every check needs.
 
     Columns: source_table, source_path, row_num, year_text, code, name, city,
-    count_text.  Column pruning reaches the Parquet scan.
+    count_text and the ``more`` ones asked for, which keep their names.  Column
+    pruning reaches the Parquet scan.
     """
     return df.select(
         F.lit(layout.table).alias("source_table"),
@@ -76,4 +77,5 @@ def uniform_lines(df: DataFrame, layout: LineLayout) -> DataFrame:
         F.col(layout.name).alias("name"),
         F.col(layout.city).alias("city"),
         F.col(layout.count).alias("count_text"),
+        *more,
     )
