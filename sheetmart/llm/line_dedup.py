@@ -157,7 +157,8 @@ def _near_links(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     longer = distinct.where("half0 IS NOT NULL")
     halves = longer.select("whole", F.explode(F.array(*_KEYS[2:])).alias("half"))
-    shared = halves.groupBy("half").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a != b")
+    # Each line is here once and its halves all differ, so a half met twice belongs to two lines.
+    shared = halves.groupBy("half").count().where("count > 1")
     wanted = longer.where(KeyFilter(shared, "half").knows_any(*_KEYS[2:])).select("whole", "place")
     wanted = materialize(wanted, run_folder(spark, "paired-lines"))
     # Each wanted line is read from the document that holds it first.
