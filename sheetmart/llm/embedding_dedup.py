@@ -22,7 +22,11 @@ from sheetmart.llm.components import connected_components
 from sheetmart.llm.topk import finite
 from sheetmart.session import broadcast_within, materialize, run_folder, ship_package
 
-TABLES, PROBES = 8, 2
+PROBES = 2
+#: Share of the pairs exactly at the threshold that the tables together are built to find.
+RECALL = 0.98
+#: Fewest tables, and random pairs by which their number is found.
+MIN_TABLES, TRIAL_PAIRS = 8, 2000
 #: Vectors of one bucket that are compared at once.
 BLOCK = 1024
 #: Bucket size at which another rotation is added to every hash.
@@ -40,7 +44,7 @@ def _hadamard(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def bucket_codes(unit: np.ndarray, axes: int, tables: int = TABLES, probes: int = PROBES) -> np.ndarray:
+def bucket_codes(unit: np.ndarray, axes: int, tables: int, probes: int = PROBES) -> np.ndarray:
     """Codes of each vector, as (vector, table, probe); the first probe is the nearest bucket.
 
     A bucket is named by the nearest signed axis of ``axes`` rotations.  Each
@@ -82,18 +86,39 @@ def bucket_codes(unit: np.ndarray, axes: int, tables: int = TABLES, probes: int
     return out
 
 
-def _hash_vectors(axes: int):
+def tables_needed(axes: int, dims: int, threshold: float, recall: float = RECALL) -> int:
+    """Tables after which a pair at the threshold has shared a bucket with chance ``recall``.
+
+    More rotations name finer buckets, which a pair shares less often; how
+    often is measured on random pairs with exactly that cosine.
+    """
+    if dims < 2 or threshold >= 1:
+        return MIN_TABLES
+    draw = np.random.default_rng(dims)
+    a, b = draw.standard_normal((2, TRIAL_PAIRS, dims))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    near = threshold * a + math.sqrt(1 - threshold**2) * b
+    codes_a, codes_b = bucket_codes(a, axes, MIN_TABLES), bucket_codes(near, axes, MIN_TABLES)
+    met = (codes_a[:, :, :, None] == codes_b[:, :, None, :]).any(axis=(2, 3)).mean()
+    if met >= 1:
+        return MIN_TABLES
+    return max(MIN_TABLES, math.ceil(math.log(1 - recall) / math.log(1 - max(met, 1 / TRIAL_PAIRS))))
+
+
+def _hash_vectors(axes: int, tables: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, _ROWS) for i in range(0, batch.num_rows, _ROWS)):
                 vectors = part.column(part.schema.get_field_index("vector"))
                 widths = np.diff(vectors.offsets.to_numpy())
-                codes = np.zeros((len(widths), TABLES, PROBES), np.int32)
+                codes = np.zeros((len(widths), tables, PROBES), np.int32)
                 for width in np.unique(widths):
                     at = np.flatnonzero(widths == width)
                     x = vectors.take(pa.array(at)).flatten().to_numpy(zero_copy_only=False).reshape(len(at), width)
-                    codes[at] = bucket_codes(x, axes)
-                offsets = pa.array(np.arange(len(widths) + 1, dtype=np.int32) * TABLES * PROBES)
+                    codes[at] = bucket_codes(x, axes, tables)
+                offsets = pa.array(np.arange(len(widths) + 1, dtype=np.int32) * tables * PROBES)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.ListArray.from_arrays(offsets, pa.array(codes.reshape(-1)))], names=[*part.schema.names, "codes"]
                 )
@@ -155,7 +180,7 @@ def _compare_groups(threshold: float):
                     columns = {k: group.column(k).to_numpy() for k in ("table", "code", "id", "copies", "side")}
                     for k in ("vector", "codes"):
                         columns[k] = group.column(k).combine_chunks().flatten().to_numpy().reshape(b - a, -1)
-                    columns["codes"] = columns["codes"].reshape(b - a, TABLES, PROBES)
+                    columns["codes"] = columns["codes"].reshape(b - a, -1, PROBES)
                     found += _compare(columns, threshold)
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["id", "links", "label"])
@@ -169,13 +194,18 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table | None]:
     yield None
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def near_duplicate_vectors(
+    vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding", rotations: int | None = None
+) -> DataFrame:
     """One row per input row: id, n_links, component_id and kept (id = component_id).
 
     ``n_links`` counts the other rows linked directly, copies included;
     ``component_id`` is the smallest id reachable over links.  Vectors that are
     null, empty, zero or hold null or non-finite components link with nothing,
-    nor do vectors of different lengths.  Ids are distinct integers.
+    nor do vectors of different lengths.  Ids are distinct integers.  The number
+    of ``rotations`` in a hash follows from that of the vectors unless given, and
+    the number of tables from the rotations, so that large tables lose no more
+    links than small ones.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -189,9 +219,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: s
     unit = distinct.withColumn("length", length).select("same", "id", "copies", F.transform(wide, lambda x: x / F.col("length")).alias("vector"))
     unit = materialize(unit, run_folder(spark, "vectors"))
     total, dims = unit.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
-    axes = max(1, math.ceil(math.log(max(total, 2) / FULL_BUCKET) / math.log(2 * max(dims or 2, 2))))
+    axes = rotations or max(1, math.ceil(math.log(max(total, 2) / FULL_BUCKET) / math.log(2 * max(dims or 2, 2))))
+    tables = tables_needed(axes, dims or 0, threshold)
     schema = "id bigint, copies bigint, vector array<double>, codes array<int>"
-    hashed = materialize(unit.select("id", "copies", "vector").mapInArrow(_hash_vectors(axes), schema), run_folder(spark, "buckets"))
+    hashed = materialize(unit.select("id", "copies", "vector").mapInArrow(_hash_vectors(axes, tables), schema), run_folder(spark, "buckets"))
 
     members = hashed.select("*", F.size("vector").alias("dims"), F.posexplode("codes").alias("at", "code"))
     members = members.withColumn("table", F.floor(F.col("at") / PROBES).cast("int"))
