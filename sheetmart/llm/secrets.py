@@ -1,7 +1,7 @@
 """Secrets in texts: known forms by pattern, unknown ones by character statistics.
 
 Passwords and tokens in assignments, cloud access keys and long hexadecimal
-strings are found by their form.  Any other long string is scored by two
+strings are found by their form.  Any other string of 12 characters or more is scored by two
 character Markov models, one of random strings and one of ordinary
 identifiers: the log-likelihood ratio says which of the two would rather have
 written it.  Both models are transition counts of labelled samples, so the
@@ -27,14 +27,14 @@ BLOCK = 256
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 _CODES = len(ALPHABET) + 1
-#: Strings of at least this length are scored; one with no digit and no inner capital is an ordinary word.
-STRING = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9]|[A-Za-z0-9+/_-][a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,}"
+#: Every string as long as the values of known forms is scored, ordinary words included.
+STRING = rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{MIN_VALUE},}}"
 #: Documents whose words make up the sample of ordinary identifiers.
 SAMPLE_DOCUMENTS = 200
 #: Random strings drawn in each of four alphabets.
 SAMPLE_STRINGS = 4_000
 #: Log-likelihood ratio per character from which a string counts as random.
-THRESHOLD = 1.5
+THRESHOLD = 1.0
 
 #: Random strings come after the known forms among spans with equal starts.
 RANDOM_ORDER = 3
@@ -137,7 +137,8 @@ def labelled_samples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups = words.select(F.explode(F.transform(F.sequence(F.lit(1), F.size("w") - 2, F.lit(3)), lambda i: F.slice("w", i, 3))).alias("w"))
     camel = F.array_join(F.transform("w", F.initcap), "")
     numbered = F.concat_ws("_", F.array_join("w", "_"), F.pmod(F.hash("w"), F.lit(100)).cast("string"))
-    forms = F.array(F.lower(F.array_join("w", "_")), camel, F.array_join("w", "-"), F.array_join("w", "/"), F.array_join("w", ""), numbered)
+    capitals = [F.upper(F.array_join("w", between)) for between in ("_", "")]
+    forms = F.array(*capitals, F.lower(F.array_join("w", "_")), camel, F.array_join("w", "-"), F.array_join("w", "/"), F.array_join("w", ""), numbered)
     ordinary = groups.select(F.explode(forms).alias("text"), F.lit(False).alias("random"))
 
     digest = F.sha2(F.col("id").cast("string"), 512)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import string
 
 import numpy as np
 import pytest
@@ -118,6 +119,18 @@ def test_secrets_are_found_by_form_and_by_statistics(spark, docs):
     assert spans == {1: [("assign", 2, 26), ("random", at, at + 24)], 2: [], 3: [("access", 12, 30)]}
 
 
+def test_short_random_strings_are_told_from_words(spark, small_dir, mid_dir):
+    """Strings drawn for the test, of 12 to 20 characters, against the longer words of other documents."""
+    model, draw = secrets.train(secrets.labelled_samples(spark.read.parquet(f"{small_dir}/documents.parquet"))), random.Random(11)
+    alphabets = [string.ascii_lowercase + string.digits, string.ascii_letters + string.digits, string.ascii_uppercase + string.digits]
+    drawn = [(i, "".join(draw.choices(alphabets[i % 3], k=12 + i % 9))) for i in range(900)]
+    found = secrets.secret_spans(spark.createDataFrame(drawn, "doc_id bigint, text string"), model)
+    assert found.where("size(random_strings) + size(known_secrets) > 0").count() >= 0.95 * 900
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
+    words = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit("(?<![A-Za-z0-9+/_-])([A-Za-z]{12,})(?![A-Za-z0-9+/_-])"))).alias("text"))
+    assert words.count() > 100 and secrets.secret_spans(words, model).where("size(random_strings) > 0").count() <= 0.001 * words.count()
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(40, 16))
@@ -204,3 +217,16 @@ def test_toxicity_separates_held_out_texts(spark, docs):
     for r in frame.where("doc_id >= 500").withColumn("score", score).collect():
         assert (r["score"] >= 0.3) == bool(r["toxic"])
     assert all(0 <= r["s"] <= 1 for r in docs.select(score.alias("s")).collect())
+
+
+@pytest.mark.parametrize("rotations", [3, 4, 5])
+def test_near_vectors_are_found_however_fine_the_buckets(spark, rotations):
+    """Pairs at cosine 0.9, with the rotations that tables of up to billions of vectors use."""
+    a, b = np.random.default_rng(rotations).standard_normal((2, 300, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.9001 * a + np.sqrt(1 - 0.9001**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([a, b]))]
+    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), rotations=rotations)
+    pairs = {(r["vec_id"], r["component_id"]) for r in found.where("NOT kept").collect()}
+    assert pairs <= {(300 + i, i) for i in range(300)} and len(pairs) >= 0.9 * 300
