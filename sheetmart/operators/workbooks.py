@@ -53,25 +53,34 @@ def _row_frame(out: dict) -> pd.DataFrame:
     return pd.DataFrame(out).astype({"fetch_id": "int64", "row_num": "int32"})
 
 
+def cell_batches(headers: list[str], rows: Iterator[tuple[int, list[str | None]]]) -> Iterator[pa.RecordBatch]:
+    """row_num, col_pos, header, value of one sheet, every row padded to the widest one, some rows at a time."""
+    width, names = len(headers), pa.array(headers, pa.string())
+    for some in batched(rows, max(1, FLUSH_CELLS // max(1, width))):
+        values = [v for _, cells in some for v in chain(cells, repeat(None, width - len(cells)))]
+        columns = [
+            pa.array(np.repeat(np.array([r for r, _ in some], np.int32), width)),
+            pa.array(np.tile(np.arange(width, dtype=np.int32), len(some))),
+            pa.concat_arrays([names] * len(some)),
+            pa.array(values, pa.string()),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, names=["row_num", "col_pos", "header", "value"])
+
+
+def keyed(name: str, key: pa.Scalar, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """``batch`` with the same ``key`` before each row."""
+    return pa.RecordBatch.from_arrays([pa.repeat(key, batch.num_rows), *batch.columns], names=[name, *batch.schema.names])
+
+
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Long cells, every row padded to the widest one, some rows at a time."""
     for batch in batches:
-        for fetch_id, body in zip(batch.column("fetch_id").to_pylist(), batch.column("body")):
+        for fetch_id, body in zip(batch.column("fetch_id"), batch.column("body")):
             try:
                 headers, rows = stream_first_sheet(body.as_py())
             except WorkbookError:
                 continue
-            width, names = len(headers), pa.array(headers, pa.string())
-            for some in batched(rows, max(1, FLUSH_CELLS // max(1, width))):
-                values = [v for _, cells in some for v in chain(cells, repeat(None, width - len(cells)))]
-                columns = [
-                    pa.repeat(pa.scalar(fetch_id, pa.int64()), len(values)),
-                    pa.array(np.repeat(np.array([r for r, _ in some], np.int32), width)),
-                    pa.array(np.tile(np.arange(width, dtype=np.int32), len(some))),
-                    pa.concat_arrays([names] * len(some)),
-                    pa.array(values, pa.string()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=["fetch_id", "row_num", "col_pos", "header", "value"])
+            for cells in cell_batches(headers, rows):
+                yield keyed("fetch_id", fetch_id, cells)
 
 
 def _header_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -35,6 +35,7 @@ from sheetmart.plans.inputs import table_path
 from sheetmart.session import broadcast_within, materialize, run_folder, shared_root
 from sheetmart.sources import manifest as MF
 from sheetmart.sources import rawzone as RZ
+from sheetmart.sources.workbook_files import read_workbooks
 
 MANIFEST_COLUMNS = MF.MANIFEST_COLUMNS
 
@@ -266,6 +267,16 @@ def read_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.sheet_cells(_valid_bodies(spark, data_dir))
 
 
+def read_stored_workbooks(spark: SparkSession, data_dir: str, raw_zone: str | None = None) -> DataFrame:
+    """path, row_num, col_pos, header, value of every readable workbook of the raw zone, read by file.
+
+    Requests that received no readable workbook have no rows.
+    """
+    raw_zone = raw_zone or run_folder(spark, "raw")
+    fetch_files(spark, data_dir, raw_zone)
+    return read_workbooks(spark, raw_zone, ignoreCorruptFiles="true")
+
+
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """fetch_id, col_pos, header, name of every valid workbook's header."""
     return W.header_names(W.sheet_rows(_valid_bodies(spark, data_dir), with_data=False))
