@@ -16,13 +16,18 @@ from sheetmart.operators.lines import CITY_NEEDLE, DEFAULT_YEARS, quarantine
 from sheetmart.operators.staging import stage_lines, students_view
 from sheetmart.sources.raw import ENROLLMENT, LINE_KEY, uniform_lines
 from sheetmart.streaming.common import committed_batches, file_stream, read_batches, run_available, write_batch
+from sheetmart.streaming.seen_lines import new_lines, rocksdb_state
 
 
 def stage_enrollment_stream(spark: SparkSession, source: str, pattern: str, out: str, checkpoint: str,
                             years=DEFAULT_YEARS, needle: str = CITY_NEEDLE,
-                            max_files: int | None = None) -> DataFrame:
-    """Run the stream over everything available; return all student staging rows so far."""
-    lines = file_stream(spark, source, pattern, ENROLLMENT.schema, max_files).dropDuplicates(LINE_KEY)
+                            max_files: int | None = None, compact: bool = False) -> DataFrame:
+    """Run the stream over everything available; return all student staging rows so far.
+
+    ``compact`` remembers seen lines in one bit each instead of one state entry
+    each.  A checkpoint belongs to the way that it was begun with.
+    """
+    lines = file_stream(spark, source, pattern, ENROLLMENT.schema, max_files)
     staged_root = f"{out.rstrip('/')}/staged"
     quarantine_root = f"{out.rstrip('/')}/quarantine"
 
@@ -31,7 +36,12 @@ def stage_enrollment_stream(spark: SparkSession, source: str, pattern: str, out:
         write_batch(stage_lines(uniform, years, needle, distinct=False), staged_root, batch_id)
         write_batch(quarantine(uniform), quarantine_root, batch_id)
 
-    run_available(lines.writeStream.foreachBatch(sink), checkpoint)
+    if compact:
+        needed = lines.select(*LINE_KEY, ENROLLMENT.year, ENROLLMENT.code, ENROLLMENT.name, ENROLLMENT.city, ENROLLMENT.count)
+        with rocksdb_state(spark):
+            run_available(new_lines(needed).writeStream.foreachBatch(sink), checkpoint)
+    else:
+        run_available(lines.dropDuplicates(LINE_KEY).writeStream.foreachBatch(sink), checkpoint)
     return staged_so_far(spark, staged_root)
 
 

@@ -13,8 +13,10 @@ import pyarrow.parquet as pq
 
 from sheetmart.functions.workbook import is_workbook
 from sheetmart.plans import mart as M
+from sheetmart.streaming.common import run_available
 from sheetmart.streaming.enrollment import quarantined_so_far, stage_enrollment_stream
 from sheetmart.streaming.fetch_status import track_fetch_status
+from sheetmart.streaming.seen_lines import STRETCH, new_lines, rocksdb_state
 
 
 def _split(table, folder, name, parts, order=None):
@@ -57,7 +59,25 @@ def test_enrollment_stream_rocksdb_state_kept_by_checkpoint(spark, small_dir, tm
     assert ROCKSDB in offsets[-1].read_text()
 
 
-def _enrollment_restart(spark, small_dir, tmp_path, before_first=None, before_restart=None):
+def test_enrollment_stream_compact_state_restart(spark, small_dir, tmp_path):
+    _enrollment_restart(spark, small_dir, tmp_path, compact=True)
+
+
+def test_new_lines_odd_numbers(spark, tmp_path):
+    """Missing paths and numbers, negative numbers and both ends of a stretch, each twice and over two batches."""
+    numbers = [None, -1, 0, 1, STRETCH - 1, STRETCH, 5 * STRETCH + 3]
+    rows = [(path, number, "text") for path in (None, "a", "b") for number in numbers]
+    schema = "source_path string, row_num int, value string"
+    incoming = str(tmp_path / "incoming")
+    for _ in range(2):
+        spark.createDataFrame(rows * 2, schema).coalesce(1).write.mode("append").parquet(incoming)
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(incoming)
+    with rocksdb_state(spark):
+        run_available(new_lines(lines).writeStream.format("parquet").option("path", str(tmp_path / "out")), str(tmp_path / "ckpt"))
+    assert Counter(map(tuple, spark.read.parquet(str(tmp_path / "out")).collect())) == Counter(rows)
+
+
+def _enrollment_restart(spark, small_dir, tmp_path, before_first=None, before_restart=None, compact=False):
     table = pq.read_table(f"{small_dir}/enrollment_raw.parquet")
     staged_parts = tmp_path / "parts"
     incoming = tmp_path / "incoming"
@@ -69,18 +89,18 @@ def _enrollment_restart(spark, small_dir, tmp_path, before_first=None, before_re
         p.rename(incoming / p.name)
     if before_first:
         before_first()
-    stage_enrollment_stream(spark, str(incoming), "enrollment-*.parquet", out, ckpt, max_files=1).count()
+    stage_enrollment_stream(spark, str(incoming), "enrollment-*.parquet", out, ckpt, max_files=1, compact=compact).count()
     if before_restart:
         before_restart()
     for p in paths[2:]:
         p.rename(incoming / p.name)
     pq.write_table(copies, incoming / "enrollment-copies.parquet")
-    got = stage_enrollment_stream(spark, str(incoming), "enrollment-*.parquet", out, ckpt, max_files=1)
+    got = stage_enrollment_stream(spark, str(incoming), "enrollment-*.parquet", out, ckpt, max_files=1, compact=compact)
     expected = M.staged_students(spark, small_dir)
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
     bad = {(r.source_path, r.row_num) for r in quarantined_so_far(spark, out).collect()}
     assert len(bad) == quarantined_so_far(spark, out).count()
-    again = stage_enrollment_stream(spark, str(incoming), "enrollment-*.parquet", out, ckpt, max_files=1)
+    again = stage_enrollment_stream(spark, str(incoming), "enrollment-*.parquet", out, ckpt, max_files=1, compact=compact)
     assert again.count() == expected.count()
 
 
