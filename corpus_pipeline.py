@@ -18,8 +18,7 @@ from sheetmart.session import materialize, run_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    scored = docs.withColumn("_toxicity", toxicity.score_from_labels(docs, labels))
-    return scored.where(F.col("_toxicity") < queries.TOXIC_FROM).select(docs.columns)
+    return docs.where(toxicity.score_from_labels(docs, labels) < queries.TOXIC_FROM)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

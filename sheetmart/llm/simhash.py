@@ -24,6 +24,7 @@ from pyspark.sql.types import LongType
 from xxhash import xxh64_intdigest
 
 from sheetmart.llm.components import connected_components
+from sheetmart.llm.keys import unused_name
 from sheetmart.session import materialize, run_folder, ship_package
 
 SEED = 42
@@ -105,5 +106,6 @@ def keep_one_per_group(
 ) -> DataFrame:
     """The rows of ``docs`` whose id is the smallest of its near-duplicate group."""
     groups = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    surplus = groups.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_surplus"))
-    return docs.join(surplus.hint("shuffle_hash"), F.col(id_col).eqNullSafe(F.col("_surplus")), "left_anti")
+    name = unused_name(docs, "_surplus")
+    surplus = groups.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias(name))
+    return docs.join(surplus.hint("shuffle_hash"), F.col(id_col).eqNullSafe(F.col(name)), "left_anti")
