@@ -155,3 +155,11 @@ def test_pipeline_over_odd_and_empty_tables(spark, folder, odd_dir, tmp_path):
     odd = corpus_pipeline.run(spark, odd_dir)
     assert odd.where("round_trip").count() == odd.count() > 0
     assert corpus_pipeline.run(spark, _write(spark, tmp_path, [], [])).count() == 0
+
+
+def test_encoding_holds_one_python_worker_per_task(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    encoded = corpus_pipeline.encode(spark, docs, folder)
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert encoded.where("round_trip").count() == docs.count()
